@@ -72,7 +72,15 @@ def _result_versions(feed: DataFrame) -> DataFrame:
 
 def _pick(feed: DataFrame, agg) -> DataFrame:
     picked = _result_versions(feed).groupBy("fixture_id").agg(agg(F.col("v")).alias("v"))
-    return picked.select("fixture_id", "v.*")
+    return picked.select(
+        "fixture_id",
+        "v.fetch_id",
+        "v.fetched_at",
+        "v.goals_home",
+        "v.goals_away",
+        "v.score_halftime_home",
+        "v.score_halftime_away",
+    )
 
 
 def dedup_keep_first(feed: DataFrame) -> DataFrame:

@@ -514,3 +514,10 @@ def dated_backup(
     n = SN.read_csv(spark, f"{root}/{location}", table.schema).count()
     schema = StructType([StructField("location", StringType()), StructField("row_count", LongType())])
     return spark.createDataFrame([(location, n)], schema)
+
+
+def market_value_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load market values from the sheets (quarantine mode) and write them as the market value table."""
+    store = TableStore(spark, store_root or fresh_store_root(spark, "warehouse"))
+    store.overwrite("market_value", SH.market_values(_sheets(spark, data_dir)))
+    return store.read("market_value")

@@ -83,6 +83,8 @@ def write_flat_csv(flat: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -101,6 +103,8 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return df.select(*[F.col(f"`{FLAT_FIELDS.get(n, n)}`").alias(n) for n in PAYLOAD_FLAT.fieldNames()])

@@ -67,7 +67,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     their read order within it, and numbered per file.
     """
     text = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        sheet_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
@@ -76,6 +76,15 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     return text.select("file_name", F.row_number().over(order).cast("int").alias("line_no"), "line")
 
 
+def sheet_name(file_path: Column) -> Column:
+    """A sheet's name: its file name, or for a sheet written by Spark as a folder of
+    part files, the folder's name (without a ``key=`` prefix of a partition folder)."""
+    parts = F.split(file_path, "/")
+    base = F.element_at(parts, -1)
+    folder = F.regexp_replace(F.element_at(parts, -2), "^[^=/]+=", "")
+    return F.when(base.startswith("part-"), F.url_decode(folder)).otherwise(base)
+
+
 def sheet_kind(file_name: Column) -> Column:
     """The sheet kind: the file name part before its four-digit batch number."""
     return F.regexp_extract(file_name, r"^(.*?)_?\d{4}(\.[^.]*)?$", 1)

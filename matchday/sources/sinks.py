@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CSV = {"header": True, "escape": '"', "nullValue": "", "emptyValue": '""'}
-_CSV_READ = {"header": True, "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
+_WS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {"header": True, "escape": '"', "nullValue": "", "emptyValue": '""', **_WS}
+_CSV_READ = {"header": True, "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": True, "mode": "FAILFAST", **_WS}
 
 # Header of a standings CSV export: position, team id, counters, then its key.
 STANDINGS_CSV_NAMES = {

@@ -521,3 +521,36 @@ def market_value_load(spark: SparkSession, data_dir: str, store_root: str | None
     store = TableStore(spark, store_root or fresh_store_root(spark, "warehouse"))
     store.overwrite("market_value", SH.market_values(_sheets(spark, data_dir)))
     return store.read("market_value")
+
+
+def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the warehouse views and lookup functions for SQL users; returns what was registered."""
+    from matchday.plans import sql_surface as SQ
+
+    views = {
+        "match_results_view": match_results_view(spark, data_dir),
+        "current_standings": current_standings(spark, data_dir),
+        "match_performance": match_performance(spark, data_dir),
+        "league_outcome_shares": league_outcome_shares(spark, data_dir),
+    }
+    return SQ.register(
+        spark, views, current_season(spark, data_dir), current_round(spark, data_dir), next_round(spark, data_dir)
+    )
+
+
+def jdbc_table_io(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "FIXTURES") -> DataFrame:
+    """Write the schedule to a database in batches and read back its numbered rounds in parallel slices.
+
+    Without ``url`` an in-process embedded Derby database is used, which only
+    this Spark application can see.
+    """
+    from matchday.sources import jdbc as J
+
+    target = url or f"jdbc:derby:memory:matchday_{uuid.uuid4().hex[:8]};create=true"
+    fx = fixtures_table(spark, data_dir)
+    J.write_table(fx, target, table, mode="overwrite")
+    bounds = fx.agg(F.min("league_id"), F.max("league_id")).first()
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fx.schema.fields)
+    return J.read_table(
+        spark, target, table, ddl, "league_id", bounds[0], bounds[1] + 1, 8, "league_round IS NOT NULL"
+    )

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from matchday.operators import fixtures as FX
 from matchday.operators import quality as Q
@@ -196,50 +196,78 @@ def incremental_season_load(
     version, and replaces the schedule, fixture dimension and result facts.
     Other league-seasons are never touched; repeating a load changes nothing.
     """
+    return merge_league_seasons(
+        spark, feed, fetch_log, sheet_lines, store_root, [(league_id, season)], policy, streak_mode
+    )
+
+
+def merge_league_seasons(
+    spark: SparkSession,
+    feed: DataFrame,
+    fetch_log: DataFrame,
+    sheet_lines: DataFrame,
+    store_root: str,
+    league_seasons: list[tuple[int, int]],
+    policy: str = "restate",
+    streak_mode: str = "played",
+) -> DataFrame:
+    """Recompute a set of league-seasons from their feed rows and merge them in one pass per table."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be 'restate' or 'freeze', not {policy!r}")
-    ls_feed = feed.filter((F.col("league.id") == F.lit(league_id)) & (F.col("league.season") == F.lit(season)))
+    keys_schema = StructType([StructField("league_id", IntegerType()), StructField("season", IntegerType())])
+    keys = spark.createDataFrame(sorted(set(league_seasons)), keys_schema)
+    seasons = sorted({s for _, s in league_seasons})
+    leagues = sorted({lg for lg, _ in league_seasons})
+    ls_feed = feed.join(
+        keys.select(F.col("league_id").alias("_l"), F.col("season").alias("_s")),
+        (F.col("league.id") == F.col("_l")) & (F.col("league.season") == F.col("_s")),
+        "left_semi",
+    )
     usable = Q.usable_feed(ls_feed, Q.fetch_validation(ls_feed, fetch_log))
     sheets = SH.load_sheets(sheet_lines, "quarantine")
     store = TableStore(spark, store_root)
     new = {k: store.materialize(v) for k, v in build_tables(spark, usable, sheets, streak_mode).items()}
 
-    is_ls = (F.col("league_id") == F.lit(league_id)) & (F.col("season") == F.lit(season))
-    is_ls_fx = (F.col("league_id") == F.lit(league_id)) & (F.col("league_season") == F.lit(season))
-    old_ids = store.read("fixtures").filter(is_ls_fx).select("fixture_id")
+    fx_keys = keys.select("league_id", F.col("season").alias("league_season"))
+    old_ids = store.read("fixtures").join(fx_keys, ["league_id", "league_season"], "left_semi").select("fixture_id")
     ids = store.materialize(old_ids.unionByName(new["fixtures"].select("fixture_id")).distinct())
 
     report = []
 
     def replace(table: str, drop, rows: DataFrame, by_season: bool = True) -> None:
-        ins, dele = store.replace_where(table, drop, rows, season if by_season else None)
+        ins, dele = store.replace_where(table, drop, rows, seasons if by_season else None)
         report.append((table, ins, dele))
 
-    replace("fixtures", is_ls_fx, new["fixtures"])
+    replace("fixtures", fx_keys, new["fixtures"])
     replace("dim_fixtures", ids, new["dim_fixtures"], by_season=False)
-    replace("fact_results", is_ls, new["fact_results"])
+    replace("fact_results", keys, new["fact_results"])
     if policy == "restate":
         replace("results", ids, new["results"], by_season=False)
         for t in ("standings", "standings_home", "standings_away"):
-            replace(t, is_ls, new[t])
+            replace(t, keys, new[t])
         replace("streaks", ids, new["streaks"], by_season=False)
-        replace("fact_standings", is_ls, new["fact_standings"])
+        replace("fact_standings", keys, new["fact_standings"])
     else:
         stored_results = store.read("results").select("fixture_id")
         fresh_results = new["results"].join(stored_results, "fixture_id", "left_anti")
         replace("results", F.lit(False), fresh_results, by_season=False)
         key = ["league_id", "season", "round", "team_id"]
         for t in ("standings", "standings_home", "standings_away"):
-            unseen = new[t].join(store.read(t).select(*key), key, "left_anti")
+            unseen = store.materialize(new[t].join(store.read(t).select(*key), key, "left_anti"))
             replace(t, F.lit(False), unseen)
         replace("streaks", new["streaks"].select("fixture_id"), new["streaks"], by_season=False)
         fkey = ["league_id", "season", "standings_type_id", "round", "team_id"]
-        unseen_f = new["fact_standings"].join(store.read("fact_standings").select(*fkey), fkey, "left_anti")
+        unseen_f = store.materialize(
+            new["fact_standings"].join(store.read("fact_standings").select(*fkey), fkey, "left_anti")
+        )
         replace("fact_standings", F.lit(False), unseen_f)
+    for static in ("dim_league_season", "dim_standings_type"):
+        if not store.exists(static):
+            store.overwrite(static, new[static])
     # Team names are global (latest kickoff anywhere), so the dimension is recomputed from the store.
     directory = TM.team_directory(_stored_matches(store))
     replace("dim_team", F.lit(True), SH.dim_team(directory, sheets), by_season=False)
-    refreshed = refresh_current_standings(spark, store_root, [league_id])
+    refreshed = refresh_current_standings(spark, store_root, leagues)
     report.append(("current_standings", refreshed.count(), None))
     return spark.createDataFrame(report, _LOAD)
 

@@ -93,18 +93,24 @@ class TableStore:
         return df.checkpoint(eager=True)
 
     def replace_where(
-        self, table: str, drop: Column | DataFrame, new_rows: DataFrame, season: int | None = None
+        self,
+        table: str,
+        drop: Column | DataFrame,
+        new_rows: DataFrame,
+        season: int | list[int] | None = None,
     ) -> tuple[int, int]:
         """Delete the stored rows matched by ``drop`` and add ``new_rows``; returns (inserted, deleted).
 
         ``drop`` is a predicate on stored rows or a frame of keys to anti-join.
-        When the table is partitioned by season and ``season`` is given, only
-        that season's folder is rewritten; if it would end up empty (dynamic
-        overwrite cannot clear a folder) the whole table is rewritten instead.
+        When the table is partitioned by season and ``season`` (one or several)
+        is given, only those season folders are rewritten; if one would end up
+        empty (dynamic overwrite cannot clear a folder) the whole table is
+        rewritten instead.
         """
+        seasons = None if season is None else ([season] if isinstance(season, int) else sorted(set(season)))
         stored = self.read(table)
         part = TABLES[table][1]
-        scoped = stored if (part is None or season is None) else stored.filter(F.col(part) == F.lit(season))
+        scoped = stored if (part is None or seasons is None) else stored.filter(F.col(part).isin(seasons))
         if isinstance(drop, DataFrame):
             keep = scoped.join(drop, drop.columns, "left_anti")
         else:
@@ -113,11 +119,13 @@ class TableStore:
         merged = self.materialize(self._conform(table, keep).unionByName(new))
         inserted = new.count()
         deleted = scoped.count() - keep.count()
-        if part is None or season is None or not self.exists(table):
+        if part is None or seasons is None or not self.exists(table):
             self.overwrite(table, merged)
-        elif merged.limit(1).count() == 0:
-            others = stored.filter(F.col(part) != F.lit(season))
-            self.overwrite(table, self.materialize(others))
+            return inserted, deleted
+        filled = {r[0] for r in merged.select(part).distinct().collect()}
+        if set(seasons) - filled:
+            others = stored.filter(~F.col(part).isin(seasons))
+            self.overwrite(table, self.materialize(others.unionByName(merged)))
         else:
             (
                 merged.write.mode("overwrite")

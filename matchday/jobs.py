@@ -39,7 +39,11 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.played_matches(_state(spark, data_dir))
+    """The played match set, materialized once: most queries read it several times (grid,
+    round bounds, head-to-head), and a checkpoint keeps the feed reduction and name
+    cleaning from being recomputed for each reference."""
+    ensure_checkpoint_dir(spark)
+    return FX.played_matches(_state(spark, data_dir)).checkpoint(eager=True)
 
 
 def _sheets(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> SH.SheetLoad:
@@ -264,7 +268,7 @@ def draw_performance(spark: SparkSession, data_dir: str, seasons: object = "all"
 def _warehouse(spark: SparkSession, data_dir: str, streak_mode: str = "played") -> dict[str, DataFrame]:
     feed = _feed(spark, data_dir)
     usable = Q.usable_feed(feed, Q.fetch_validation(feed, T.fetch_log(spark, data_dir)))
-    return PL.build_tables(spark, usable, _sheets(spark, data_dir), streak_mode)
+    return PL.build_tables(spark, usable, _sheets(spark, data_dir), streak_mode, persist=True)
 
 
 def dim_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +344,10 @@ def league_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.constraint_violations(_warehouse(spark, data_dir))
+    """Key and reference violations of the tables a full rebuild would write (each table is
+    materialized once, since every check reads it again)."""
+    tables = {name: df.checkpoint(eager=True) for name, df in _warehouse(spark, data_dir).items()}
+    return Q.constraint_violations(tables)
 
 
 # ------------------------------------------------------------------ quality

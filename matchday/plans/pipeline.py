@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -22,7 +21,7 @@ from matchday.operators import standings as ST
 from matchday.operators import streaks as SK
 from matchday.operators import teams as TM
 from matchday.operators import warehouse as WH
-from matchday.plans.store import TableStore
+from matchday.plans.store import TableStore, ensure_checkpoint_dir
 from matchday.sources import sheets as SH
 
 POLICIES = ("restate", "freeze")
@@ -53,8 +52,9 @@ def build_tables(
     state = FX.current_state(feed)
     matches = FX.played_matches(state)
     if persist:
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        matches = FX.played_matches(state).persist(StorageLevel.MEMORY_AND_DISK)
+        ensure_checkpoint_dir(spark)
+        state = state.checkpoint(eager=True)
+        matches = FX.played_matches(state).checkpoint(eager=True)
     fixtures = FX.fixtures_table(state)
     results = FX.results_table(state)
     overall = ST.standings_by_round(matches)
@@ -226,7 +226,7 @@ def merge_league_seasons(
     usable = Q.usable_feed(ls_feed, Q.fetch_validation(ls_feed, fetch_log))
     sheets = SH.load_sheets(sheet_lines, "quarantine")
     store = TableStore(spark, store_root)
-    new = {k: store.materialize(v) for k, v in build_tables(spark, usable, sheets, streak_mode).items()}
+    new = {k: store.materialize(v) for k, v in build_tables(spark, usable, sheets, streak_mode, persist=True).items()}
 
     fx_keys = keys.select("league_id", F.col("season").alias("league_season"))
     old_ids = store.read("fixtures").join(fx_keys, ["league_id", "league_season"], "left_semi").select("fixture_id")

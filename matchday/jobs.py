@@ -344,10 +344,8 @@ def league_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key and reference violations of the tables a full rebuild would write (each table is
-    materialized once, since every check reads it again)."""
-    tables = {name: df.checkpoint(eager=True) for name, df in _warehouse(spark, data_dir).items()}
-    return Q.constraint_violations(tables)
+    """Key and reference violations of the tables a full rebuild would write."""
+    return Q.constraint_violations(_warehouse(spark, data_dir))
 
 
 # ------------------------------------------------------------------ quality

@@ -6,9 +6,9 @@ own. Within a group, from the longest piece to the shortest, each goes into
 the open sequence that it leaves the least room in, among those that hold it
 under every limit: tokens, documents and attention cost (squared lengths).
 
-Null and empty texts are one end id. Repeated rows are packed each; a
-`doc_id` that repeats makes its pieces alike, so placements are then joined to
-the wrong copy of equal pieces at most. Empty tables give no sequences.
+Null and empty texts are one end id. Repeated rows are packed each.
+`pack_documents` joins placements to pieces by `doc_id`, which must therefore be
+unique there. Empty tables give no sequences.
 """
 
 from __future__ import annotations
@@ -131,3 +131,11 @@ def place_pieces(
         .groupBy("group")
         .applyInArrow(pack, schema)
     )
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Every piece of the documents with its ids, sequence_id and offset."""
+    pieces = token_pieces(docs, tokenizer, length)
+    # checkpoint: only the narrow lengths are counted and packed
+    placed = place_pieces(pieces.select("doc_id", "piece", "length").checkpoint(), length).drop("length")
+    return pieces.join(placed, ["doc_id", "piece"])

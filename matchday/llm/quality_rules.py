@@ -66,14 +66,12 @@ def usual_limits(measured: DataFrame, least_group: int = LEAST_GROUP, reach: flo
         ]
         return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), "n", F.struct(*found).alias(name))
 
-    own, by_language, overall = limits(groups, "own"), limits(languages, "by_language"), limits(corpus, "overall")
-    joined = (
-        own.alias("g")
-        .join(by_language.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-        .join(overall.select("overall"), F.lit(True))
-    )
+    own, by_language = limits(groups, "own"), limits(languages, "by_language")
+    found = limits(corpus, "overall").first().overall
+    overall = F.struct(*(F.lit(found[m]).cast("double").alias(m) for m in MEASURES))
+    joined = own.alias("g").join(by_language.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     chosen = F.when(F.col("g.n") >= least_group, F.col("own")).when(F.col("l.n") >= least_group, F.col("by_language"))
-    return joined.select("g.lang", "g.source", chosen.otherwise(F.col("overall")).alias("limits"))
+    return joined.select("g.lang", "g.source", chosen.otherwise(overall).alias("limits"))
 
 
 def judge_quality(docs: DataFrame, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:

@@ -140,7 +140,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 said = "".join(learned_texts(text, start, end, learned))
                 rows.append(
                     {
-                        "conv_id": batch.column("conv_id")[row].as_py(),
                         "n_turns": len(turns),
                         "turns_sha256": sha256("".join(f"{role}\n{body}\n" for role, body in turns).encode()).hexdigest(),
                         "loss_chars": len(said),
@@ -149,7 +148,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     }
                 )
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                found = pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("conv_id"), *found.columns], names=["conv_id", *found.schema.names]
+                )
 
     columns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return formatted.mapInArrow(digest, f"conv_id {dict(formatted.dtypes)['conv_id']}, {columns}")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.labels import fold
-from matchday.llm.words import mix, slices
+from matchday.llm.words import LARGE_SLICE, mix, slices
 
 UNDETERMINED = "und"
 
@@ -85,7 +85,7 @@ class LetterWords:
 def _count_letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram buckets, and words by script after them, counted per language over a partition."""
     counts: dict[str, np.ndarray] = {}
-    for batch in slices(batches):
+    for batch in slices(batches, LARGE_SLICE):
         names = batch.column("lang").dictionary_encode()
         for code, name in enumerate(names.dictionary.to_pylist()):
             words = LetterWords(batch.column("text").filter(pc.equal(names.indices, code)))
@@ -175,7 +175,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, penalty: float
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*(model.names if model else []), UNDETERMINED], object)
-        for batch in slices(batches):
+        for batch in slices(batches, LARGE_SLICE):
             words = LetterWords(batch.column("text"))
             size = batch.num_rows
             if not len(words.starts) or not model:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.tokens import word_encoder
-from matchday.llm.words import Words, slices, sums
+from matchday.llm.words import LARGE_SLICE, Words, slices, sums
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, LARGE_SLICE):
             words = Words(batch.column("text"))
             found, sizes = encoder.encode(words)
             totals = sums(sizes, words.bounds) + 1

@@ -43,8 +43,8 @@ MEASURES = {
 
 
 def _quartiles(sketch: str) -> Column:
-    """Median and upper quartile of a sketch."""
-    return F.kll_sketch_get_quantile_double(F.col(sketch), F.array(F.lit(0.5), F.lit(0.75)))
+    """Median and upper quartile of a sketch; null if there were no documents."""
+    return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(F.col(sketch), F.array(F.lit(0.5), F.lit(0.75))))
 
 
 def usual_limits(measured: DataFrame, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:

@@ -15,7 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+#: The same for work that gains from many texts side by side.
+LARGE_SLICE = 4 << 20
 
 #: White space that ends a word: tab, line feed, vertical tab, form feed, carriage return, blank.
 WHITE_SPACE = b"\x09\x0a\x0b\x0c\x0d\x20"
@@ -34,10 +37,10 @@ def byte_table(members: bytes) -> np.ndarray:
     return table
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2^64."""
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
+@lru_cache(1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2^64, up to the 2^bits-th."""
+    up, down = np.full(1 << bits, _BASE, np.uint64), np.full(1 << bits, _INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
@@ -56,14 +59,14 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about SLICE_BYTES of text at most, or one row."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about `size` bytes of `text` at most, or one row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         ends, first = np.cumsum(sizes, dtype=np.int64), 0
         while first < len(sizes):
             done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(first, last - first)
             first = last
 
@@ -107,14 +110,14 @@ class Words:
 
     @cached_property
     def _prefix(self) -> np.ndarray:
-        up, _ = _powers(max(SLICE_BYTES + 1, len(self.data) + 1))
+        up, _ = _powers(max(SLICE_BYTES, len(self.data)).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)], out=total[1:])
         return total
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of the bytes from each start to its end."""
-        _, down = _powers(max(SLICE_BYTES + 1, len(self.data) + 1))
+        _, down = _powers(max(SLICE_BYTES, len(self.data)).bit_length())
         return mix((self._prefix[ends] - self._prefix[starts]) * down[starts])
 
     @cached_property

@@ -32,8 +32,8 @@ def col(c: str | Column) -> Column:
 
 # ------------------------------------------------------------------ round labels
 def round_number(label: str | Column) -> Column:
-    """The whole run of digits ending the label (after trailing blanks), or null."""
-    digits = F.regexp_extract(F.rtrim(col(label)), r"(\d+)$", 1)
+    """The whole run of digits ending the label (after trailing white space), or null."""
+    digits = F.regexp_extract(col(label), r"(\d+)\s*$", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
@@ -58,13 +58,15 @@ def utc_day(seconds: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(col(seconds) / F.lit(86400)).cast("int"))
 
 
+#: ISO-8601 date and time with an offset; seconds, their fraction and the offset's colon may be missing.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def parse_iso_instant(text: str | Column) -> Column:
     """Instant denoted by ISO-8601 text with an offset; null when the text is not such a value."""
-    t = col(text)
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-    )
+    full = F.regexp_replace(col(text), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    full = F.regexp_replace(full, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(col(text).rlike(_ISO_INSTANT), full.try_cast("timestamp"))
 
 
 # ------------------------------------------------------------------ outcomes and labels

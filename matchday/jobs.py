@@ -22,7 +22,7 @@ from matchday.operators import streaks as SK
 from matchday.operators import teams as TM
 from matchday.operators import warehouse as WH
 from matchday.plans import pipeline as PL
-from matchday.plans.store import TableStore, ensure_checkpoint_dir
+from matchday.plans.store import TableStore, children, ensure_checkpoint_dir
 from matchday.schemas import RESULTS
 from matchday.sources import catalog as CT
 from matchday.sources import sheets as SH
@@ -427,18 +427,14 @@ def refresh_current_standings(spark: SparkSession, data_dir: str, store_root: st
 
 
 def append_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Append the results batch to a new stored results log and return the stored table afterwards."""
-    root = store_root or fresh_store_root(spark, "append")
-    path = f"{root}/results_log"
+    """Append the results batch to the stored results log and return the whole log."""
+    path = f"{store_root or fresh_store_root(spark, 'append')}/results_log"
     schema = StructType(
         [*RESULTS.fields, StructField("created", TimestampType()), StructField("load_seq", LongType())]
     )
-    stored = spark.createDataFrame([], schema)
-    batch = results_table(spark, data_dir)
-    load_time = latest_fetch_time(_feed(spark, data_dir))
-    TableStore(spark, root).materialize(PL.append_rows(stored, batch, load_time)).write.mode("overwrite").parquet(
-        path
-    )
+    log = spark.read.schema(schema).parquet(path) if children(spark, path) else spark.createDataFrame([], schema)
+    batch = PL.stamped_batch(log, results_table(spark, data_dir), latest_fetch_time(_feed(spark, data_dir)))
+    batch.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -9,7 +9,6 @@ current standings of the leagues they touched.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,9 +120,10 @@ def full_rebuild(
     materialized = {name: store.materialize(df) for name, df in tables.items()}
     key_gate(materialized)
     counts = []
-    for name in REBUILD_TABLES:
-        store.overwrite(name, materialized[name])
-        counts.append((name, materialized[name].count()))
+    with store.transaction():
+        for name in REBUILD_TABLES:
+            store.overwrite(name, materialized[name])
+            counts.append((name, materialized[name].count()))
     return spark.createDataFrame(counts, _COUNTS)
 
 
@@ -133,7 +133,11 @@ def refresh_current_standings(spark: SparkSession, store_root: str, leagues: lis
 
     Rows of other leagues stay as they are. Returns the stored rows of the touched leagues.
     """
-    store = TableStore(spark, store_root)
+    return _refresh_current_standings(TableStore(spark, store_root), leagues)[0]
+
+
+def _refresh_current_standings(store: TableStore, leagues: list[int] | None) -> tuple[DataFrame, int, int]:
+    """The touched leagues' current standings, and how many rows were inserted and deleted."""
     facts = store.read("fact_results")
     standings = store.read("fact_standings")
     names = TM.team_directory(_stored_matches(store))
@@ -142,9 +146,8 @@ def refresh_current_standings(spark: SparkSession, store_root: str, leagues: lis
         standings = standings.filter(F.col("league_id").isin(leagues))
     fresh = WH.current_standings(standings, WH.current_round(facts), names)
     touched = F.lit(True) if leagues is None else F.col("league_id").isin(leagues)
-    store.replace_where("current_standings", touched, fresh)
-    out = store.read("current_standings")
-    return out if leagues is None else out.filter(F.col("league_id").isin(leagues))
+    inserted, deleted = store.replace_where("current_standings", touched, fresh)
+    return store.read("current_standings").filter(touched), inserted, deleted
 
 
 def _stored_matches(store: TableStore) -> DataFrame:
@@ -238,45 +241,50 @@ def merge_league_seasons(
         ins, dele = store.replace_where(table, drop, rows, seasons if by_season else None)
         report.append((table, ins, dele))
 
-    replace("fixtures", fx_keys, new["fixtures"])
-    replace("dim_fixtures", ids, new["dim_fixtures"], by_season=False)
-    replace("fact_results", keys, new["fact_results"])
-    if policy == "restate":
-        replace("results", ids, new["results"], by_season=False)
-        for t in ("standings", "standings_home", "standings_away"):
-            replace(t, keys, new[t])
-        replace("streaks", ids, new["streaks"], by_season=False)
-        replace("fact_standings", keys, new["fact_standings"])
-    else:
-        stored_results = store.read("results").select("fixture_id")
-        fresh_results = new["results"].join(stored_results, "fixture_id", "left_anti")
-        replace("results", F.lit(False), fresh_results, by_season=False)
-        key = ["league_id", "season", "round", "team_id"]
-        for t in ("standings", "standings_home", "standings_away"):
-            unseen = store.materialize(new[t].join(store.read(t).select(*key), key, "left_anti"))
-            replace(t, F.lit(False), unseen)
-        replace("streaks", new["streaks"].select("fixture_id"), new["streaks"], by_season=False)
-        fkey = ["league_id", "season", "standings_type_id", "round", "team_id"]
-        unseen_f = store.materialize(
-            new["fact_standings"].join(store.read("fact_standings").select(*fkey), fkey, "left_anti")
-        )
-        replace("fact_standings", F.lit(False), unseen_f)
-    for static in ("dim_league_season", "dim_standings_type"):
-        if not store.exists(static):
-            store.overwrite(static, new[static])
-    # Team names are global (latest kickoff anywhere), so the dimension is recomputed from the store.
-    directory = TM.team_directory(_stored_matches(store))
-    replace("dim_team", F.lit(True), SH.dim_team(directory, sheets), by_season=False)
-    refreshed = refresh_current_standings(spark, store_root, leagues)
-    report.append(("current_standings", refreshed.count(), None))
+    with store.transaction():
+        replace("fixtures", fx_keys, new["fixtures"])
+        replace("dim_fixtures", ids, new["dim_fixtures"], by_season=False)
+        replace("fact_results", keys, new["fact_results"])
+        if policy == "restate":
+            replace("results", ids, new["results"], by_season=False)
+            for t in ("standings", "standings_home", "standings_away"):
+                replace(t, keys, new[t])
+            replace("streaks", ids, new["streaks"], by_season=False)
+            replace("fact_standings", keys, new["fact_standings"])
+        else:
+            stored_results = store.read("results").select("fixture_id")
+            fresh_results = new["results"].join(stored_results, "fixture_id", "left_anti")
+            replace("results", F.lit(False), fresh_results, by_season=False)
+            key = ["league_id", "season", "round", "team_id"]
+            for t in ("standings", "standings_home", "standings_away"):
+                unseen = store.materialize(new[t].join(store.read(t).select(*key), key, "left_anti"))
+                replace(t, F.lit(False), unseen)
+            replace("streaks", new["streaks"].select("fixture_id"), new["streaks"], by_season=False)
+            fkey = ["league_id", "season", "standings_type_id", "round", "team_id"]
+            unseen_f = store.materialize(
+                new["fact_standings"].join(store.read("fact_standings").select(*fkey), fkey, "left_anti")
+            )
+            replace("fact_standings", F.lit(False), unseen_f)
+        listed, own = new["dim_league_season"], ["league_id", "season"]
+        if not store.exists("dim_league_season"):
+            replace("dim_league_season", F.lit(True), listed, by_season=False)
+        elif policy == "restate":
+            replace("dim_league_season", keys, listed.join(keys, own, "left_semi"), by_season=False)
+        if not store.exists("dim_standings_type"):
+            store.overwrite("dim_standings_type", new["dim_standings_type"])
+        # Team names are global (latest kickoff anywhere), so the dimension is recomputed from the store.
+        directory = TM.team_directory(_stored_matches(store))
+        replace("dim_team", F.lit(True), SH.dim_team(directory, sheets), by_season=False)
+        _, inserted, deleted = _refresh_current_standings(store, leagues)
+        report.append(("current_standings", inserted, deleted))
     return spark.createDataFrame(report, _LOAD)
 
 
 # ------------------------------------------------------------------ generic loads
-def append_rows(
+def stamped_batch(
     stored: DataFrame, batch: DataFrame, load_time, columns: list[str] | None = None
 ) -> DataFrame:
-    """Stored rows plus every batch row aligned by column name, stamped with created and load_seq.
+    """Every batch row in the columns of the stored table, stamped with created and load_seq.
 
     Columns not supplied are null; load_seq is one more than the largest stored
     (1 when empty) for the whole batch. Nothing is deduplicated.
@@ -293,7 +301,7 @@ def append_rows(
         F.lit(load_time).cast("timestamp").alias("created"),
         F.lit(next_seq).cast("long").alias("load_seq"),
     )
-    return stored.unionByName(aligned)
+    return aligned
 
 
 def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -306,16 +314,3 @@ def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: list[str]) -> Da
         raise ValueError(f"key repeated in batch: {dup[0].asDict()}")
     return batch.join(stored.select(*keys), keys, "left_anti")
 
-
-def replace_season(stored: DataFrame, new_rows: DataFrame, league_id: int, season: int) -> DataFrame:
-    """The stored table with one league-season's rows replaced by ``new_rows``."""
-    other = ~((F.col("league_id") == F.lit(league_id)) & (F.col("league_season") == F.lit(season)))
-    return stored.filter(other).unionByName(new_rows.select(*stored.columns))
-
-
-def count_rows(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
-    return [(name, df.count()) for name, df in tables.items()]
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

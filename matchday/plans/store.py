@@ -1,14 +1,21 @@
-"""Parquet table store used by the loads: one folder per table under a root path.
+"""Parquet table store used by the loads: versioned folders per table under a root path.
 
-Tables with a season column are partitioned by season, so an incremental load
-rewrites only the affected season folders (dynamic partition overwrite).
-Merged rows are materialized with ``checkpoint()`` into the session's
-``spark.checkpoint.dir`` before a table is overwritten, which cuts the lineage
-to the files being replaced and survives the loss of an executor.
+Nothing stored is ever overwritten. A write goes to a new folder, and a small
+manifest, put in place by one rename, says which folders make up each table. A
+load that breaks off leaves the old manifest and so the old tables, and
+``transaction`` makes all writes of a load appear at once. Tables with a season
+column have a folder per season, so a load writes only the seasons it touches.
+
+Tables that were written as plain Parquet folders are read as they are.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,45 +54,103 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without hidden ones; none if it doesn't exist."""
+    folder, fs = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
 class TableStore:
     """Read, replace and merge the stored tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        self._pending: dict[str, dict[str, str]] | None = None
 
     def schema(self, table: str) -> StructType:
         return TABLES[table][0]
 
+    # ---------------------------------------------------------------- manifest
+    def _folders(self) -> dict[str, dict[str, str]]:
+        """By table, the folder of each part; inside a transaction, as its writes will leave them."""
+        if self._pending is not None:
+            return self._pending
+        versions = children(self.spark, f"{self.root}/manifests")
+        if not versions:
+            return {}
+        path, fs = _file_system(self.spark, f"{self.root}/manifests/{versions[-1]}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, base: str, folders: dict[str, dict[str, str]]) -> None:
+        """Put the next manifest in place; fails if another load has done so since ``base``."""
+        draft, fs = _file_system(self.spark, f"{self.root}/manifests/.{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(json.dumps(folders).encode())
+        stream.close()
+        target, _ = _file_system(self.spark, f"{self.root}/manifests/{int(base or 0) + 1:012d}")
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another load has changed the tables under {self.root}; nothing was changed")
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """All writes inside take effect together at the end, or not at all."""
+        if self._pending is not None:
+            yield
+            return
+        base = (children(self.spark, f"{self.root}/manifests") or [""])[-1]
+        self._pending = self._folders()
+        try:
+            yield
+            self._commit(base, self._pending)
+        finally:
+            self._pending = None
+
+    # ---------------------------------------------------------------- tables
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
+        """Whether the table was written, by a load or as a plain folder."""
+        return table in self._folders() or bool(children(self.spark, f"{self.root}/{table}"))
 
     def read(self, table: str) -> DataFrame:
         """The stored table with its declared columns; an empty frame when it was never written."""
         schema = self.schema(table)
-        if not self.exists(table):
+        parts = self._folders().get(table)
+        if parts is None and self.exists(table):
+            parts = {"": f"{self.root}/{table}"}
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(*parts.values()).select(*schema.fieldNames())
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema = self.schema(table)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def _write(self, table: str, df: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; returns the folder of each season, or of the whole."""
+        folder = f"{self.root}/loads/{table}-{uuid.uuid4().hex}"
+        part = TABLES[table][1]
+        rows = self._conform(table, df)
+        if not part:
+            rows.write.parquet(folder)
+            return {"": folder}
+        rows.withColumn("part", F.col(part)).write.partitionBy("part").parquet(folder)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in children(self.spark, folder) if "=" in name}
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (declared column names and types kept)."""
-        part = TABLES[table][1]
-        writer = self._conform(table, df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(table))
+        with self.transaction():
+            self._pending = {**self._pending, table: self._write(table, df)}
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage."""
@@ -102,35 +167,22 @@ class TableStore:
         """Delete the stored rows matched by ``drop`` and add ``new_rows``; returns (inserted, deleted).
 
         ``drop`` is a predicate on stored rows or a frame of keys to anti-join.
-        When the table is partitioned by season and ``season`` (one or several)
-        is given, only those season folders are rewritten; if one would end up
-        empty (dynamic overwrite cannot clear a folder) the whole table is
-        rewritten instead.
+        When the table has a folder per season and ``season`` (one or several)
+        is given, the other seasons' folders stay as they are.
         """
-        seasons = None if season is None else ([season] if isinstance(season, int) else sorted(set(season)))
-        stored = self.read(table)
         part = TABLES[table][1]
-        scoped = stored if (part is None or seasons is None) else stored.filter(F.col(part).isin(seasons))
-        if isinstance(drop, DataFrame):
-            keep = scoped.join(drop, drop.columns, "left_anti")
-        else:
-            keep = scoped.filter(~F.coalesce(drop, F.lit(False)))
-        new = self._conform(table, new_rows)
-        merged = self.materialize(self._conform(table, keep).unionByName(new))
-        inserted = new.count()
-        deleted = scoped.count() - keep.count()
-        if part is None or seasons is None or not self.exists(table):
-            self.overwrite(table, merged)
-            return inserted, deleted
-        filled = {r[0] for r in merged.select(part).distinct().collect()}
-        if set(seasons) - filled:
-            others = stored.filter(~F.col(part).isin(seasons))
-            self.overwrite(table, self.materialize(others.unionByName(merged)))
-        else:
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(part)
-                .parquet(self.path(table))
-            )
-        return inserted, deleted
+        seasons = None if season is None else ([season] if isinstance(season, int) else sorted(set(season)))
+        with self.transaction():
+            folders = self._pending.get(table)
+            scoped, others = self.read(table), {}
+            if part and seasons is not None and folders is not None:
+                scoped = scoped.filter(F.col(part).isin(seasons))
+                others = {name: path for name, path in folders.items() if name not in map(str, seasons)}
+            if isinstance(drop, DataFrame):
+                keep = scoped.join(drop, drop.columns, "left_anti")
+            else:
+                keep = scoped.filter(~F.coalesce(drop, F.lit(False)))
+            new = self._conform(table, new_rows)
+            written = self._write(table, self._conform(table, keep).unionByName(new))
+            self._pending = {**self._pending, table: {**others, **written}}
+            return new.count(), scoped.count() - keep.count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from matchday.schemas import FETCH_LOG, FIXTURE_FEED, PAYLOAD_FLAT
+from matchday.sources.sinks import EMPTY_MARK, restore_empty
 
 RESPONSE_ELEMENT = StructType([f for f in FIXTURE_FEED.fields if f.name not in ("fetch_id", "fetched_at")])
 
@@ -100,11 +101,11 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.select(*[F.col(f"`{FLAT_FIELDS.get(n, n)}`").alias(n) for n in PAYLOAD_FLAT.fieldNames()])
+    return restore_empty(df).select(*[F.col(f"`{FLAT_FIELDS.get(n, n)}`").alias(n) for n in PAYLOAD_FLAT.fieldNames()])

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 _WS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV = {"header": True, "escape": '"', "nullValue": "", "emptyValue": '""', **_WS}
-_CSV_READ = {"header": True, "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": True, "mode": "FAILFAST", **_WS}
+#: What a quoted empty field is read as, to tell it from a null.
+EMPTY_MARK = "\x00"
+_CSV_READ = {"header": True, "escape": '"', "nullValue": "", "emptyValue": EMPTY_MARK, "multiLine": True, "mode": "FAILFAST", **_WS}
 
 # Header of a standings CSV export: position, team id, counters, then its key.
 STANDINGS_CSV_NAMES = {
@@ -35,8 +37,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV).csv(path)
 
 
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn EMPTY_MARK back into empty text."""
+    return df.select(
+        *[
+            F.when(df[f"`{c}`"] == EMPTY_MARK, "").otherwise(df[f"`{c}`"]).alias(c) if t == "string" else df[f"`{c}`"]
+            for c, t in df.dtypes
+        ]
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    """Read such an output back; nulls and empty texts stay apart."""
+    return restore_empty(spark.read.schema(schema).options(**_CSV_READ).csv(path))
 
 
 def standings_for_csv(standings: DataFrame) -> DataFrame:

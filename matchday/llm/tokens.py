@@ -18,7 +18,7 @@ class WordEncoder:
     """Ids of words, remembered by their 64-bit hash."""
 
     #: Words that are remembered at most before it starts afresh.
-    MOST_WORDS = 1 << 20
+    MOST_WORDS = 1 << 19
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -31,10 +31,14 @@ class WordEncoder:
     def _learn(self, words: Words, keys: np.ndarray, at: np.ndarray) -> None:
         data = words.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids, lengths = [self.ids], []
+        for start in range(0, len(texts), 4096):  # an encoding is far larger than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + 4096], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
+        sizes = np.array(lengths, np.int64)
         first = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *(np.fromiter((i for x in found for i in x), np.uint32, sizes.sum()),)])
+        self.ids = np.concatenate(ids)
         keys, first, sizes = (np.concatenate(x) for x in ((self.keys, keys), (self.first, first), (self.sizes, sizes)))
         order = np.argsort(keys)
         self.keys, self.first, self.sizes = keys[order], first[order], sizes[order]

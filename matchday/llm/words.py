@@ -8,7 +8,7 @@ hashes are the same in every process and can be joined on.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ NON_WORD = bytes(c for c in range(128) if not chr(c).isalnum())
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+# Bytes that are hashed at a time, so that powers need no table as long as the text.
+_BLOCK = 1 << 14
+
 
 def byte_table(members: bytes) -> np.ndarray:
     """A lookup table that is true for the given bytes."""
@@ -37,12 +40,12 @@ def byte_table(members: bytes) -> np.ndarray:
     return table
 
 
-@lru_cache(1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2^64, up to the 2^bits-th."""
-    up, down = np.full(1 << bits, _BASE, np.uint64), np.full(1 << bits, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+@cache
+def _powers(base: int) -> np.ndarray:
+    """Powers of an odd number, modulo 2^64, from the 0th to the last of a block."""
+    powers = np.full(_BLOCK, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -110,15 +113,20 @@ class Words:
 
     @cached_property
     def _prefix(self) -> np.ndarray:
-        up, _ = _powers(max(SLICE_BYTES, len(self.data)).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)], out=total[1:])
-        return total
+        for first in range(0, len(self.data), _BLOCK):
+            part = self.data[first : first + _BLOCK] + np.uint64(1)
+            total[first + 1 : first + 1 + len(part)] = part * _powers(_BASE)[: len(part)] * np.uint64(pow(_BASE, first, 1 << 64))
+        return np.cumsum(total, out=total)
+
+    @cached_property
+    def _block_inverses(self) -> np.ndarray:
+        return np.array([pow(_INVERSE, first, 1 << 64) for first in range(0, len(self.data) + 1, _BLOCK)], np.uint64)
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of the bytes from each start to its end."""
-        _, down = _powers(max(SLICE_BYTES, len(self.data)).bit_length())
-        return mix((self._prefix[ends] - self._prefix[starts]) * down[starts])
+        down = self._block_inverses[starts // _BLOCK] * _powers(_INVERSE)[starts % _BLOCK]
+        return mix((self._prefix[ends] - self._prefix[starts]) * down)
 
     @cached_property
     def hashes(self) -> np.ndarray:

@@ -38,12 +38,13 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.current_state(_feed(spark, data_dir))
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The played match set, materialized once: most queries read it several times (grid,
-    round bounds, head-to-head), and a checkpoint keeps the feed reduction and name
-    cleaning from being recomputed for each reference."""
+def _matches(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
+    """The played matches of the chosen seasons, materialized once: most queries read them
+    several times (grid, round bounds, head-to-head), and a checkpoint keeps the feed
+    reduction and name cleaning from being recomputed for each reference."""
     ensure_checkpoint_dir(spark)
-    return FX.played_matches(_state(spark, data_dir)).checkpoint(eager=True)
+    feed = FX.feed_of_seasons(_feed(spark, data_dir), seasons)
+    return FX.played_matches(FX.current_state(feed)).checkpoint(eager=True)
 
 
 def _sheets(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> SH.SheetLoad:
@@ -81,7 +82,7 @@ def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_seasons(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return FX.select_seasons(FX.clean_fixtures(_feed(spark, data_dir)), seasons)
+    return FX.clean_fixtures(FX.feed_of_seasons(_feed(spark, data_dir), seasons))
 
 
 def select_teams(spark: SparkSession, data_dir: str, teams: object = "all") -> DataFrame:
@@ -151,11 +152,11 @@ def tiebreak_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_table(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return ST.league_table(_matches(spark, data_dir), seasons)
+    return ST.league_table(_matches(spark, data_dir, seasons), seasons)
 
 
 def venue_table(spark: SparkSession, data_dir: str, venue: str = "home", seasons: object = "all") -> DataFrame:
-    return ST.venue_table(_matches(spark, data_dir), venue, seasons)
+    return ST.venue_table(_matches(spark, data_dir, seasons), venue, seasons)
 
 
 def standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +167,10 @@ def venue_standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.venue_standings_by_round(_matches(spark, data_dir))
 
 
-def draws_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.draws_by_position(ST.league_table(_matches(spark, data_dir)))
+def draws_by_position(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """Draws at each final table position; ``wide`` has a column for each season."""
+    table = league_table(spark, data_dir)
+    return ST.draws_by_position_wide(table) if wide else ST.draws_by_position(table)
 
 
 # ------------------------------------------------------------------ streaks
@@ -191,37 +194,43 @@ def fixture_streaks(spark: SparkSession, data_dir: str, streak_mode: str = "play
     return SK.fixture_streaks(_prematch(spark, data_dir, streak_mode))
 
 
-def streak_episodes(spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all") -> DataFrame:
-    return SK.streak_episodes(_matches(spark, data_dir), series_type, seasons)
+def streak_episodes(
+    spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
+    return SK.streak_episodes(_matches(spark, data_dir), series_type, seasons, teams)
 
 
-def longest_streak(spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all") -> DataFrame:
-    return SK.longest_streak(_matches(spark, data_dir), series_type, seasons)
+def longest_streak(
+    spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
+    return SK.longest_streak(_matches(spark, data_dir), series_type, seasons, teams)
 
 
-def mean_streak(spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all") -> DataFrame:
-    return SK.mean_streak(_matches(spark, data_dir), series_type, seasons)
+def mean_streak(
+    spark: SparkSession, data_dir: str, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
+    return SK.mean_streak(_matches(spark, data_dir), series_type, seasons, teams)
 
 
 # ------------------------------------------------------------------ reports
 def draw_rate(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.draw_rate(_matches(spark, data_dir), seasons)
+    return RP.draw_rate(_matches(spark, data_dir, seasons), seasons)
 
 
 def outcome_counts(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.outcome_counts(_matches(spark, data_dir), seasons)
+    return RP.outcome_counts(_matches(spark, data_dir, seasons), seasons)
 
 
 def outcome_shares(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.outcome_shares(_matches(spark, data_dir), seasons)
+    return RP.outcome_shares(_matches(spark, data_dir, seasons), seasons)
 
 
 def monthly_outcomes(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.monthly_outcomes(_matches(spark, data_dir), seasons)
+    return RP.monthly_outcomes(_matches(spark, data_dir, seasons), seasons)
 
 
 def monthly_outcome_shares(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.monthly_outcome_shares(_matches(spark, data_dir), seasons)
+    return RP.monthly_outcome_shares(_matches(spark, data_dir, seasons), seasons)
 
 
 def scoreline_distribution(spark: SparkSession, data_dir: str, scores_type: str = "fulltime") -> DataFrame:
@@ -231,27 +240,32 @@ def scoreline_distribution(spark: SparkSession, data_dir: str, scores_type: str
 def scoreline_pooled(
     spark: SparkSession, data_dir: str, scores_type: str = "fulltime", seasons: object = "all"
 ) -> DataFrame:
-    return RP.scoreline_pooled(_matches(spark, data_dir), scores_type, seasons)
+    return RP.scoreline_pooled(_matches(spark, data_dir, seasons), scores_type, seasons)
 
 
 def team_scorelines(spark: SparkSession, data_dir: str, seasons: object = "all", teams: object = "all") -> DataFrame:
-    return RP.team_scorelines(_matches(spark, data_dir), seasons, teams)
+    return RP.team_scorelines(_matches(spark, data_dir, seasons), seasons, teams)
 
 
 def team_goal_profile(
     spark: SparkSession, data_dir: str, seasons: object = "all", teams: object = "all"
 ) -> DataFrame:
-    return RP.team_goal_profile(_matches(spark, data_dir), seasons, teams)
+    return RP.team_goal_profile(_matches(spark, data_dir, seasons), seasons, teams)
 
 
 def team_draw_summary(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
-    return RP.team_draw_summary(_matches(spark, data_dir), seasons)
+    return RP.team_draw_summary(_matches(spark, data_dir, seasons), seasons)
 
 
 def top_draw_teams(
-    spark: SparkSession, data_dir: str, measure: str = "count", season: int | None = None, top: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "count",
+    season: int | None = None,
+    top: int = 15,
+    seasons: object = "all",
 ) -> DataFrame:
-    return RP.top_draw_teams(_matches(spark, data_dir), measure, season, top)
+    return RP.top_draw_teams(_matches(spark, data_dir, seasons), measure, season, top, seasons)
 
 
 def draw_performance_long(

@@ -2,9 +2,8 @@
 
 The feed holds one row per fixture per fetch. Everything downstream starts
 from each fixture's *current state*: the row of its newest fetch. That
-reduction is one hash aggregation keyed by fixture id with a map-side partial
-aggregate, so a fixture polled hundreds of times (the hot league) is combined
-before the shuffle and never gathered into one task.
+reduction is one aggregation keyed by fixture id, which combines the fetches of
+a fixture before the only shuffle of whole rows.
 """
 
 from __future__ import annotations
@@ -61,7 +60,6 @@ MATCH_COLUMNS = [
 def _state_fields() -> list[Column]:
     """Feed fields carried by the current-state reduction (only these are read)."""
     return [
-        F.col("fixture.date").alias("fixture_date_text"),
         F.col("fixture.timestamp").alias("fixture_timestamp"),
         F.col("fixture.status.short").alias("status_short"),
         F.col("league.id").alias("league_id"),
@@ -89,20 +87,21 @@ def current_state(feed: DataFrame) -> DataFrame:
     or replayed snapshot can never replace a newer state whatever its landing
     order, and identical repeated rows collapse. Ties between differing rows of
     one fetch fall to the greater remaining fields, which keeps the result
-    deterministic. n_fetches counts the distinct fetches that carried the fixture.
+    deterministic.
     """
     version = F.struct(F.col("fetched_at"), F.col("fetch_id"), *_state_fields())
-    reduced = feed.groupBy(F.col("fixture.id").alias("fixture_id")).agg(
-        F.max(version).alias("v"), F.count_distinct("fetch_id").alias("n_fetches")
-    )
-    return reduced.select("fixture_id", "v.*", "n_fetches").withColumn(
-        "kickoff", C.kickoff_from_epoch("fixture_timestamp")
-    )
+    reduced = feed.groupBy(F.col("fixture.id").alias("fixture_id")).agg(F.max(version).alias("v"))
+    return reduced.select("fixture_id", "v.*").withColumn("kickoff", C.kickoff_from_epoch("fixture_timestamp"))
+
+
+def fetch_counts(feed: DataFrame) -> DataFrame:
+    """n_fetches: how many distinct fetches carried each fixture (reads the two ids only)."""
+    return feed.groupBy(F.col("fixture.id").alias("fixture_id")).agg(F.count_distinct("fetch_id").alias("n_fetches"))
 
 
 def latest_fixture_state(feed: DataFrame) -> DataFrame:
     """The newest state the feed reported for each fixture, names and labels as given."""
-    return current_state(feed).select(*STATE_COLUMNS)
+    return current_state(feed).join(fetch_counts(feed), "fixture_id", "left").select(*STATE_COLUMNS)
 
 
 def regular_season_only(state: DataFrame) -> DataFrame:
@@ -213,6 +212,16 @@ def _selection(values: object) -> list | None:
     raise TypeError(f"selection must be an int, a list of ints or 'all', not {type(values).__name__}")
 
 
+def feed_of_seasons(feed: DataFrame, seasons: object = "all") -> DataFrame:
+    """Feed rows of the chosen seasons.
+
+    A fixture never changes its season, so its state can be taken from these
+    rows alone, and the filter reaches the scan.
+    """
+    chosen = _selection(seasons)
+    return feed if chosen is None else feed.filter(F.col("league.season").isin(chosen))
+
+
 def select_seasons(matches: DataFrame, seasons: object = "all") -> DataFrame:
     """Matches of one season, a list of seasons, or all; an empty list keeps nothing."""
     chosen = _selection(seasons)
@@ -227,6 +236,12 @@ def select_teams(matches: DataFrame, teams: object = "all") -> DataFrame:
     return matches.filter(F.col("home_team_id").isin(chosen) | F.col("away_team_id").isin(chosen))
 
 
+def select_team_rows(rows: DataFrame, teams: object = "all") -> DataFrame:
+    """Rows of the chosen teams in a table with a team_id."""
+    chosen = _selection(teams)
+    return rows if chosen is None else rows.filter(F.col("team_id").isin(chosen))
+
+
 # ------------------------------------------------------------------ per-fixture scalar views
 def match_outcome(state: DataFrame) -> DataFrame:
     """Outcome code and label of each regular-season fixture; null when not played."""

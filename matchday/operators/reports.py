@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from matchday.functions import columns as C
-from matchday.operators.fixtures import _selection, select_seasons, select_teams
+from matchday.operators.fixtures import _selection, select_seasons, select_team_rows
 from matchday.operators.standings import league_table
 from matchday.operators.streaks import all_episodes
 from matchday.operators.teams import latest_name, team_matches
@@ -137,9 +137,7 @@ def team_scorelines(matches: DataFrame, seasons: object = "all", teams: object =
             )
         ),
     )
-    chosen = _selection(teams)
-    if chosen is not None:
-        sides = sides.filter(F.col("team_id").isin(chosen))
+    sides = select_team_rows(sides, teams)
     return sides.groupBy("team_id", "season", F.col("ft_label").alias("score")).agg(
         F.count_if(F.col("is_home")).alias("home_matches"), F.count_if(~F.col("is_home")).alias("away_matches")
     )
@@ -148,9 +146,7 @@ def team_scorelines(matches: DataFrame, seasons: object = "all", teams: object =
 def team_goal_profile(matches: DataFrame, seasons: object = "all", teams: object = "all") -> DataFrame:
     """(gf + ga) / mp to 2 decimals and gd per team-season; teams are filtered after ranking."""
     table = league_table(matches, seasons)
-    chosen = _selection(teams)
-    if chosen is not None:
-        table = table.filter(F.col("team_id").isin(chosen))
+    table = select_team_rows(table, teams)
     goal_mean = C.round_half_even_2((F.col("gf") + F.col("ga")) / F.col("mp"))
     return table.select(*LS, "team_id", "mp", "gf", "ga", "gd", goal_mean.alias("goal_mean"))
 
@@ -256,9 +252,7 @@ def draw_performance_long(matches: DataFrame, seasons: object = "all", teams: ob
         C.round_half_even_2(F.avg(F.when(F.col("series_type") == 1, F.col("length")))).alias("mean_draw"),
     )
     joined = table.join(draws, keys, "full").join(streaks, keys, "full")
-    chosen = _selection(teams)
-    if chosen is not None:
-        joined = joined.filter(F.col("team_id").isin(chosen))
+    joined = select_team_rows(joined, teams)
     ints = {"team_position", "max_no_draw", "max_draw", "gd"}
     filled = joined.select(
         *keys,

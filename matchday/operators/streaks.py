@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import columns as C
-from matchday.operators.fixtures import select_seasons
+from matchday.operators.fixtures import select_seasons, select_team_rows, select_teams
 from matchday.operators.teams import team_matches
 
 STREAK_MODES = ("played", "schedule")
@@ -96,7 +96,7 @@ def fixture_streaks(prematch: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ episodes
-def all_episodes(matches: DataFrame) -> DataFrame:
+def all_episodes(matches: DataFrame, teams: object = "all") -> DataFrame:
     """Every maximal run of draws (series_type 1) and non-draws (0) in each team's whole history.
 
     One window pass per team over all its matches across seasons and leagues:
@@ -106,7 +106,7 @@ def all_episodes(matches: DataFrame) -> DataFrame:
     match that broke it (null while open) and its start day null when it opens
     the team's history.
     """
-    tm = team_matches(matches).select(
+    tm = select_team_rows(team_matches(select_teams(matches, teams)), teams).select(
         "team_id",
         "fixture_id",
         "league_id",
@@ -153,17 +153,21 @@ def all_episodes(matches: DataFrame) -> DataFrame:
     )
 
 
-def streak_episodes(matches: DataFrame, series_type: int = 1, seasons: object = "all") -> DataFrame:
+def streak_episodes(
+    matches: DataFrame, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
     """Maximal runs of one type; the season filter applies to episodes after they are found."""
     _check_series(series_type)
-    ep = all_episodes(matches).filter(F.col("series_type") == series_type)
+    ep = all_episodes(matches, teams).filter(F.col("series_type") == series_type)
     return select_seasons(ep, seasons).drop("first_n")
 
 
-def longest_streak(matches: DataFrame, series_type: int = 1, seasons: object = "all") -> DataFrame:
+def longest_streak(
+    matches: DataFrame, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
     """Each team's longest episode; ties go to the one that started first."""
     _check_series(series_type)
-    ep = select_seasons(all_episodes(matches).filter(F.col("series_type") == series_type), seasons)
+    ep = select_seasons(all_episodes(matches, teams).filter(F.col("series_type") == series_type), seasons)
     best = ep.groupBy("team_id").agg(
         F.max(F.struct(F.col("length").alias("best_length"), (-F.col("first_n")).alias("neg_n"), *[F.col(c) for c in _EP_COLS])).alias("b")
     )
@@ -183,10 +187,12 @@ _EP_COLS = [
 ]
 
 
-def mean_streak(matches: DataFrame, series_type: int = 1, seasons: object = "all") -> DataFrame:
+def mean_streak(
+    matches: DataFrame, series_type: int = 1, seasons: object = "all", teams: object = "all"
+) -> DataFrame:
     """Each team's episode count and mean episode length, rounded half to even to 2 decimals."""
     _check_series(series_type)
-    ep = select_seasons(all_episodes(matches).filter(F.col("series_type") == series_type), seasons)
+    ep = select_seasons(all_episodes(matches, teams).filter(F.col("series_type") == series_type), seasons)
     return ep.groupBy("team_id", "series_type").agg(
         F.count(F.lit(1)).alias("episodes"), C.round_half_even_2(F.avg("length")).alias("mean_length")
     )

@@ -6,6 +6,7 @@ then on, which gives the same ids as encoding the text and is much faster.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +41,7 @@ class WordEncoder:
         first = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate(ids)
         keys, first, sizes = (np.concatenate(x) for x in ((self.keys, keys), (self.first, first), (self.sizes, sizes)))
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # both parts are sorted
         self.keys, self.first, self.sizes = keys[order], first[order], sizes[order]
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ class WordEncoder:
         keys, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.keys) > self.MOST_WORDS:
             self._forget()
-        new = ~np.isin(keys, self.keys, assume_unique=True)
+        new = np.searchsorted(self.keys, keys, "right") == np.searchsorted(self.keys, keys)
         if new.any():
             self._learn(words, keys[new], at[new])
         known = np.searchsorted(self.keys, keys)[place]
@@ -60,4 +61,5 @@ class WordEncoder:
 @lru_cache(1)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of a Python worker, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks fill the cores, and every thread holds memory
     return WordEncoder(definition)

@@ -13,6 +13,7 @@ unique there. Empty tables give no sequences.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm.tokens import word_encoder
 from matchday.llm.words import Words, slices, sums
+from matchday.plans.store import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -134,8 +136,13 @@ def place_pieces(
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of the documents with its ids, sequence_id and offset."""
-    pieces = token_pieces(docs, tokenizer, length)
-    # checkpoint: only the narrow lengths are counted and packed
-    placed = place_pieces(pieces.select("doc_id", "piece", "length").checkpoint(), length).drop("length")
+    """Every piece of the documents with its ids, sequence_id and offset.
+
+    The pieces are kept as a table in the session's checkpoint folder, which the result reads.
+    """
+    spark, pieces = docs.sparkSession, token_pieces(docs, tokenizer, length)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/pieces-{uuid.uuid4().hex}"
+    pieces.write.parquet(folder)  # encoding takes far longer than reading the ids again
+    pieces = spark.read.schema(pieces.schema).parquet(folder)
+    placed = place_pieces(pieces.select("doc_id", "piece", "length"), length).drop("length")
     return pieces.join(placed, ["doc_id", "piece"])

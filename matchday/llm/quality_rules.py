@@ -2,9 +2,15 @@
 
 The form of every text is measured; a mergeable quantile sketch (KLL) of each
 measure per language and source gives the range that is usual there, and a
-document stays if all its measures lie within it. Groups with few documents
-take the thresholds of their language, and languages with few those of the
-whole corpus, from merged sketches, not from another pass.
+document stays if all its measures lie within it. Sources with few documents
+are taken together per language; if these are still few, the thresholds are
+those of the language or of the whole corpus, from merged sketches, not from
+another pass.
+
+Debris that fills much of a source would pass for usual there. A threshold
+therefore lies no further above the lower quartile, which debris reaches last,
+than is the median among the sources of the language, or of the corpus if the
+language has few. A corpus of a single source has nothing to be compared with.
 
 Null languages and sources are groups of their own. Texts that are null, empty
 or very short fail the basic rule; repeated rows are judged alike.
@@ -29,6 +35,8 @@ LEAST_GROUP = 200
 #: A threshold lies this many spreads (median to upper quartile) above the upper quartile.
 REACH = 6.0
 
+#: Sources that a language needs for comparing them among themselves; one of three can't move the median.
+LEAST_PEERS = 3
 
 #: Measures that rise with debris: the counts that they divide, and the least spread that is taken for usual.
 MEASURES = {
@@ -42,9 +50,11 @@ MEASURES = {
 }
 
 
-def _quartiles(sketch: str) -> Column:
-    """Median and upper quartile of a sketch; null if there were no documents."""
-    return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(F.col(sketch), F.array(F.lit(0.5), F.lit(0.75))))
+def _range(sketch: str, spread: float, reach: float) -> Column:
+    """Lower quartile of a sketch and how far above it the threshold lies; nulls if there were no documents."""
+    found = F.kll_sketch_get_quantile_double(F.col(sketch), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    low, middle, high = (F.when(F.col("n") > 0, found)[k] for k in range(3))
+    return F.struct(low.alias("low"), (high - low + reach * F.greatest(high - middle, F.lit(spread))).alias("rise"))
 
 
 def usual_limits(measured: DataFrame, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:
@@ -55,23 +65,41 @@ def usual_limits(measured: DataFrame, least_group: int = LEAST_GROUP, reach: flo
     )
     # checkpoint: a sketch keeps a random half of what overflows, so it is built once
     groups = groups.checkpoint()
-    merged = [F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES]
-    languages = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    corpus = groups.agg(F.sum("n").alias("n"), *merged)
-
-    def limits(sketches: DataFrame, name: str) -> DataFrame:
-        found = [
-            (_quartiles(m)[1] + reach * F.greatest(_quartiles(m)[1] - _quartiles(m)[0], F.lit(spread))).alias(m)
-            for m, (_, _, spread) in MEASURES.items()
-        ]
-        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), "n", F.struct(*found).alias(name))
-
-    own, by_language = limits(groups, "own"), limits(languages, "by_language")
-    found = limits(corpus, "overall").first().overall
-    overall = F.struct(*(F.lit(found[m]).cast("double").alias(m) for m in MEASURES))
-    joined = own.alias("g").join(by_language.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    chosen = F.when(F.col("g.n") >= least_group, F.col("own")).when(F.col("l.n") >= least_group, F.col("by_language"))
-    return joined.select("g.lang", "g.source", chosen.otherwise(overall).alias("limits"))
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES)]
+    enough = F.col("n") >= least_group
+
+    def ranges(sketches: DataFrame, name: str) -> DataFrame:
+        found = F.struct(*(_range(m, spread, reach).alias(m) for m, (*_, spread) in MEASURES.items()))
+        return sketches.withColumn(name, found)
+
+    # a large source is a pool of its own, the small ones of a language are one together
+    pool = [F.col("lang"), enough.alias("large"), F.when(enough, F.col("source")).alias("pool")]
+    pools = ranges(groups.groupBy(*pool).agg(*merged), "own")
+    rises = F.struct(*(F.percentile_approx(F.when(enough, F.col(f"own.{m}.rise")), 0.5).alias(m) for m in MEASURES))
+    summary = [*merged, F.count_if(enough).alias("peers"), rises.alias("rises")]
+    languages = ranges(pools.groupBy("lang").agg(*summary), "by_language")
+    corpus = ranges(pools.agg(*summary), "overall").select("overall", "rises").first()
+
+    def number(value: float | None) -> Column:
+        return F.lit(value).cast("double")
+
+    def limit(m: str) -> Column:
+        overall = F.struct(number(corpus.overall[m].low).alias("low"), number(corpus.overall[m].rise).alias("rise"))
+        chosen = F.when(F.col("p.n") >= least_group, F.col(f"own.{m}"))
+        chosen = chosen.when(F.col("l.n") >= least_group, F.col(f"by_language.{m}")).otherwise(overall)
+        usual = F.when(F.col("l.peers") >= LEAST_PEERS, F.col(f"l.rises.{m}")).otherwise(number(corpus.rises[m]))
+        return (chosen["low"] + F.least(chosen["rise"], usual)).alias(m)
+
+    same_language = F.col("p.lang").eqNullSafe(F.col("l.lang"))
+    limits = pools.alias("p").join(languages.alias("l"), same_language).select(
+        F.col("p.lang").alias("pool_lang"), "large", "pool", F.struct(*map(limit, MEASURES)).alias("limits")
+    )
+    own_pool = (
+        F.col("lang").eqNullSafe(F.col("pool_lang"))
+        & (enough == F.col("large"))
+        & F.when(enough, F.col("source")).eqNullSafe(F.col("pool"))
+    )
+    return groups.select("lang", "source", "n").join(limits, own_pool).select("lang", "source", "limits")
 
 
 def judge_quality(docs: DataFrame, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:

@@ -60,6 +60,21 @@ def test_quality_rules_drop_debris_of_a_source_and_keep_prose(spark):
     assert sum(kept.values()) >= 88
 
 
+@pytest.mark.parametrize("share", [30, 45, 60])
+def test_quality_rules_drop_debris_that_fills_much_of_a_source(spark, share):
+    # sources and debris are made up for the test; the large source outweighs its language
+    sizes = {"large": (400, 4 * share), "a": (60, 0), "b": (60, 0), "c": (60, 0), "small": (10, 1)}
+    rows = []
+    for source, (size, bad) in sizes.items():
+        for i in range(size):
+            text = prose(len(rows), 60)
+            rows.append((len(rows), text.replace(" ", "%%% ") if i < bad else text, "en", source, i < bad))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, bad boolean")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, least_group=50).collect()}
+    assert not any(kept[i] for i, *_, bad in rows if bad)
+    assert sum(kept[i] for i, *_, bad in rows if not bad) >= 0.98 * sum(not bad for *_, bad in rows)
+
+
 def test_quality_classifier_separates_held_out_documents(spark):
     good = [prose(i, 40 + i % 50).capitalize() + "." for i in range(150)]
     texts = good + [t.upper().replace(" ", "!! ") for t in good]

@@ -41,7 +41,7 @@ LEAST_PEERS = 3
 #: Measures that rise with debris: the counts that they divide, and the least spread that is taken for usual.
 MEASURES = {
     "symbol_share": ("n_symbols", "word_chars", 0.005),
-    "dup_line_share": ("n_dup_lines", "n_lines", 0.1),
+    "dup_line_share": ("n_dup_lines", "n_lines", 0.06),
     "repeat_share": ("n_repeat_words", "n_words", 0.1),
     "echo_share": ("n_echoes", "n_words", 0.01),
     "upper_share": ("n_upper", "word_chars", 0.03),

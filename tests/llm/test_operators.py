@@ -75,6 +75,14 @@ def test_quality_rules_drop_debris_that_fills_much_of_a_source(spark, share):
     assert sum(kept[i] for i, *_, bad in rows if not bad) >= 0.98 * sum(not bad for *_, bad in rows)
 
 
+def test_quality_rules_drop_a_text_of_many_copied_lines(spark):
+    lines = [f"{prose(i, 3)} {i}" for i in range(22)]
+    copied = lines + random.Random(1).sample(lines, 18)  # 45 % copies, in another order
+    docs = documents(spark, [prose(i, 60) for i in range(90)] + ["\n".join(copied)])
+    row = quality_rules.judge_quality(docs, least_group=20).filter("doc_id = 90").first()
+    assert not row.base_failed and row.reasons == ["dup_line_share"]
+
+
 def test_quality_classifier_separates_held_out_documents(spark):
     good = [prose(i, 40 + i % 50).capitalize() + "." for i in range(150)]
     texts = good + [t.upper().replace(" ", "!! ") for t in good]

@@ -3,6 +3,9 @@
 Each stage takes all documents that the one before kept and is written before
 the next begins, so a stage can be run again on its own. All but the last
 return the columns of the documents.
+
+The first stage gives documents without a doc_id, and different texts that
+share one, ids of their own (see `with_own_ids`); the others rely on that.
 """
 
 from __future__ import annotations
@@ -21,8 +24,29 @@ from matchday.llm.toxicity import score_toxicity
 from matchday.plans.store import ensure_checkpoint_dir
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id that no two different texts share.
+
+    Null ids, and repeated ones for all but one of their texts, are replaced by
+    a hash of the text from 2^62 up, so that given ids stay the least of a group.
+    Copies of a text under one id keep it.
+    """
+    digest = F.xxhash64(F.lit("text"), "text")  # the constant keeps a null text from hashing to the seed
+    own = digest.bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", own.alias("own")).groupBy("doc_id")
+    # checkpoint: usually no id is shared, and then the texts need no join
+    shared = texts.agg(F.min("own").alias("first"), F.max("own").alias("last")).filter("first < last").checkpoint()
+    if shared.isEmpty():
+        return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    keeps = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == own))
+    marked = docs.join(shared.drop("last"), "doc_id", "left")
+    return marked.withColumn("doc_id", F.when(keeps, F.col("doc_id")).otherwise(own)).select(docs.columns)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't predicted to be toxic."""
+    """Documents that aren't predicted to be toxic, each text with an id of its own."""
+    ensure_checkpoint_dir(spark)
+    docs = with_own_ids(docs)
     scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.join(scored.filter("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

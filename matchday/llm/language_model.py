@@ -188,11 +188,15 @@ _COUNTED = (
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Every document with the corpus counts of its words and pairs; `docs` has doc_id, text and learned.
 
+    Documents are learned from unless `learned` is false; those without a doc_id are dealt by their text.
+
     Each block adds a row with `cells`, which sums up its training documents for `learn_weights`.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("bigint").alias("block"), "doc_id", "text", "learned")
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    learned = F.coalesce("learned", F.lit(True)).alias("learned")
+    dealt = docs.select(F.pmod(key, F.lit(blocks)).cast("bigint").alias("block"), "doc_id", "text", learned)
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("owner")

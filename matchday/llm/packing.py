@@ -8,7 +8,7 @@ under every limit: tokens, documents and attention cost (squared lengths).
 
 Null and empty texts are one end id. Repeated rows are packed each.
 `pack_documents` joins placements to pieces by `doc_id`, which must therefore be
-unique there. Empty tables give no sequences.
+unique and not null there. Empty tables give no sequences.
 """
 
 from __future__ import annotations

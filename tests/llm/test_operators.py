@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchday.llm import chat, components, language, packing, quality_rules, simhash, toxicity
 from matchday.llm.decontamination import find_leaks
 from matchday.llm.language_model import score_corpus
@@ -253,6 +254,29 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in prose_rows) > sum(r.base_score for r in prose_rows)
 
 
+def test_language_model_scores_documents_without_an_id(spark):
+    docs = documents(spark, [prose(i, 50) for i in range(10)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") > 2, F.col("doc_id"))).withColumn("learned", F.col("doc_id") != 5)
+    rows = score_corpus(docs).collect()
+    assert sorted(r.doc_id or 0 for r in rows) == [0, 0, 0, *range(3, 10)]
+    assert all(r.score < 0 and r.learned == (r.doc_id != 5) for r in rows)
+
+
+def test_documents_without_an_id_of_their_own_reach_the_sequences(spark, tmp_path):
+    # made-up documents: null ids, an id with two texts, an id with two copies of one text
+    ids = [None, None, 7, 7, 8, 8, 9]
+    texts = [prose(i, 40, tuple(f"{c}{i}" for c in "abcdefghij")) for i in range(7)]
+    texts[5] = texts[4]
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id bigint, text string")
+    spark.createDataFrame([(9, 0)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    clean = corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).checkpoint()
+    first = corpus_pipeline.remove_near_duplicates(spark, clean, str(tmp_path)).checkpoint()
+    assert sorted(r.text for r in first.collect()) == sorted(set(texts))
+    packed = packing.pack_documents(first, WORD_TOKENIZER).collect()
+    found = [r.doc_id for r in packed]
+    assert len(set(found)) == len(found) == 6 and {7, 8, 9} < set(found)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

@@ -23,6 +23,9 @@ from matchday.llm.simhash import near_duplicates
 from matchday.llm.toxicity import score_toxicity
 from matchday.plans.store import ensure_checkpoint_dir
 
+#: Documents in a training sequence at most; attention within documents needs the bounds of each.
+MOST_DOCUMENTS = 256
+
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """The documents with a doc_id that no two different texts share.
@@ -75,7 +78,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents, with their places in the training sequences."""
     ensure_checkpoint_dir(spark)
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), most_documents=MOST_DOCUMENTS)
 
 
 STAGES = [

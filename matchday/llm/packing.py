@@ -135,7 +135,9 @@ def place_pieces(
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, most_documents: int | None = None
+) -> DataFrame:
     """Every piece of the documents with its ids, sequence_id and offset.
 
     The pieces are kept as a table in the session's checkpoint folder, which the result reads.
@@ -144,5 +146,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKEN
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/pieces-{uuid.uuid4().hex}"
     pieces.write.parquet(folder)  # encoding takes far longer than reading the ids again
     pieces = spark.read.schema(pieces.schema).parquet(folder)
-    placed = place_pieces(pieces.select("doc_id", "piece", "length"), length).drop("length")
+    placed = place_pieces(pieces.select("doc_id", "piece", "length"), length, most_documents).drop("length")
     return pieces.join(placed, ["doc_id", "piece"])

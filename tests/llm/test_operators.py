@@ -197,6 +197,12 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     assert max(ends.values()) <= 4096 and len(ends) == -(-sum(ends.values()) // 4096)
 
 
+def test_sequences_of_short_documents_keep_the_document_limit(spark):
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, ["sun"] * 600), "")
+    sizes = [r["count"] for r in packed.groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 600 and len(sizes) == 3 and max(sizes) == corpus_pipeline.MOST_DOCUMENTS
+
+
 def test_best_fit_keeps_every_limit():
     lengths = np.random.default_rng(1).integers(1, 60, 300)
     chosen = packing.best_fit(lengths, (100, 4, 5000))

@@ -104,6 +104,15 @@ def unknown_selection(
     return RP.unknown_selection(_matches(spark, data_dir), seasons, teams)
 
 
+def unknown_catalog_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons of the league catalog and teams of the sheets that never occur in the match data."""
+    seasons = CT.league_season_details(T.league_directory(spark, data_dir)).select("season")
+    sheets = _sheets(spark, data_dir).tables
+    teams = sheets["teams"].select("team_id").union(sheets["team_market_value"].select("team_id"))
+    chosen = [[r[0] for r in ids.dropna().distinct().collect()] for ids in (seasons, teams)]
+    return unknown_selection(spark, data_dir, *chosen)
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = FX.played_matches(_state(spark, data_dir), [F.col("league_name"), F.col("league_country")])
     return TM.dataset_summary(matches)

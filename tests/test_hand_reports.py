@@ -2,12 +2,14 @@
 
 import pytest
 
+from matchday import jobs
 from matchday.operators import fixtures as FX
 from matchday.operators import quality as Q
 from matchday.operators import reports as RP
 from matchday.operators import standings as ST
 from matchday.operators import streaks as SK
 from matchday.schemas import FIXTURE_FEED
+from tests.conftest import data_dir
 from tests.test_hand_case import GAMES, A, B, C, D, feed_rows
 
 NEXT_SEASON = [(11, 1, "2022-08-01", A, B, 1, 1)]
@@ -52,6 +54,15 @@ def test_unknown_selection_reports_each_absent_value_once(matches):
     assert RP.unknown_selection(matches).count() == 0
 
 
+def test_catalog_seasons_and_sheet_teams_without_a_match_are_reported(spark):
+    folder = data_dir("sf0.001")
+    got = {tuple(r) for r in jobs.unknown_catalog_selection(spark, folder).collect()}
+    played = jobs.team_matches(spark, folder).select("season", "team_id").collect()
+    catalog = jobs.league_season_details(spark, folder).select("season").collect()
+    assert {v for kind, v in got if kind == "season"} == {r.season for r in catalog} - {r.season for r in played}
+    assert got and not {v for kind, v in got if kind == "team"} & {r.team_id for r in played}
+
+
 def test_draws_by_position(matches):
     table = ST.league_table(matches).cache()
     long = sorted((r.season, r.team_position, r.d) for r in ST.draws_by_position(table).collect())

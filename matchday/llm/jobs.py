@@ -1,7 +1,7 @@
 """One runnable job per corpus operator: ``job(spark, data_dir) -> DataFrame``.
 
-`data_dir` holds the tables `documents`, `labels`, `benchmark` and
-`conversations` as Parquet. Jobs checkpoint narrow tables into the session's
+`data_dir` holds the tables `documents`, `labels`, `benchmark`,
+`conversations`, `pages` and `embeddings` as Parquet. Jobs checkpoint narrow tables into the session's
 ``spark.checkpoint.dir``; tokenizer files are taken from the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -13,11 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.llm.clustering import cluster_vectors
 from matchday.llm.decontamination import find_leaks
 from matchday.llm.labels import fold
 from matchday.llm.language import identify_languages
 from matchday.llm.language_model import score_corpus
 from matchday.llm.packing import place_pieces, token_pieces
+from matchday.llm.page_text import extract_main_text
 from matchday.llm.personal_data import find_personal_data, listed
 from matchday.llm.quality_classifier import classify_quality
 from matchday.llm.quality_rules import judge_quality
@@ -92,3 +94,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document by a model of the corpus; a seventh of the documents is not learned from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 7) != 2).alias("learned"))
     return score_corpus(docs).withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the sums that tell how tight the clusters are."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))

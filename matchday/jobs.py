@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from matchday.operators import fixtures as FX
+from matchday.operators import history as HS
+from matchday.operators import planning as PN
 from matchday.operators import quality as Q
 from matchday.operators import reports as RP
 from matchday.operators import standings as ST
@@ -61,6 +63,10 @@ def latest_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.latest_fixture_state(_feed(spark, data_dir))
 
 
+def fixture_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return HS.fixture_history(_feed(spark, data_dir))
+
+
 def clean_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.clean_fixtures(_feed(spark, data_dir))
 
@@ -172,6 +178,15 @@ def standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.standings_by_round(_matches(spark, data_dir))
 
 
+def standings_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return HS.standings_as_published(_feed(spark, data_dir))
+
+
+def market_value_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.market_value_vs_table(league_table(spark, data_dir), _sheets(spark, data_dir))
+
+
 def venue_standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.venue_standings_by_round(_matches(spark, data_dir))
 
@@ -221,6 +236,10 @@ def mean_streak(
     return SK.mean_streak(_matches(spark, data_dir), series_type, seasons, teams)
 
 
+def draw_chance_by_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.draw_chance_by_streak(_matches(spark, data_dir))
+
+
 # ------------------------------------------------------------------ reports
 def draw_rate(spark: SparkSession, data_dir: str, seasons: object = "all") -> DataFrame:
     return RP.draw_rate(_matches(spark, data_dir, seasons), seasons)
@@ -362,6 +381,12 @@ def next_round_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.next_round_fixtures(match_results_view(spark, data_dir), next_round(spark, data_dir))
 
 
+def upcoming_fixtures_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    state = _state(spark, data_dir).checkpoint()  # read for the fixtures to come and for the played ones
+    return PN.upcoming_fixtures_preview(state, FX.played_matches(state).checkpoint())
+
+
 def league_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.league_outcome_shares(fact_results(spark, data_dir), dim_league_season(spark, data_dir))
 
@@ -380,6 +405,11 @@ def fetch_validation(spark: SparkSession, data_dir: str, quarantine_path: str |
     return result
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    log, directory = T.fetch_log(spark, data_dir), T.league_directory(spark, data_dir)
+    return PN.fetch_plan(_feed(spark, data_dir), log, directory, as_of)
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dedup_keep_first(_feed(spark, data_dir))
 

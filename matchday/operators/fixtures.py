@@ -80,6 +80,11 @@ def _state_fields() -> list[Column]:
     ]
 
 
+def report() -> Column:
+    """What one row of the feed says of its fixture, led by its fetch; the greatest of equally old ones counts."""
+    return F.struct("fetch_id", *_state_fields())
+
+
 def current_state(feed: DataFrame) -> DataFrame:
     """One row per fixture id: the fields of its row with the greatest (fetched_at, fetch_id).
 
@@ -154,7 +159,7 @@ def clean_fixtures(feed: DataFrame) -> DataFrame:
     return played_matches(current_state(feed)).select(*MATCH_COLUMNS)
 
 
-def fixtures_table(state: DataFrame) -> DataFrame:
+def fixtures_table(state: DataFrame, extra: Iterable[Column] = ()) -> DataFrame:
     """The schedule: every regular-season fixture, played or not, with its latest date."""
     return regular_season_only(state).select(
         "fixture_id",
@@ -169,6 +174,7 @@ def fixtures_table(state: DataFrame) -> DataFrame:
         C.clean_name("home_team_name").alias("teams_home_name"),
         F.col("away_team_id").alias("teams_away_id"),
         C.clean_name("away_team_name").alias("teams_away_name"),
+        *extra,
     )
 
 

@@ -9,7 +9,7 @@ stays small whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import columns as C
@@ -95,6 +95,25 @@ def fixture_streaks(prematch: DataFrame) -> DataFrame:
     )
 
 
+def draw_chance_by_streak(matches: DataFrame) -> DataFrame:
+    """How often a team draws after each length of run, beside the draws of its whole league.
+
+    Every match counts once for either side, with the side's runs before it.
+    Lengths that hardly occur are kept, so read `draw_pct` with `matches`.
+    """
+    drawn = matches.select("fixture_id", (F.col("match_result") == 0).alias("drawn"))
+    lengths = prematch_streaks_played(matches).join(drawn, "fixture_id").groupBy("league_id", "no_draw_streak", "draw_streak")
+    counts = lengths.agg(F.count(F.lit(1)).alias("matches"), F.count_if("drawn").alias("draws"))
+    league = Window.partitionBy("league_id")
+
+    def pct(draws: Column, of: Column) -> Column:
+        return C.round_half_even_2(draws / of * F.lit(100.0))
+
+    return counts.withColumn("draw_pct", pct(F.col("draws"), F.col("matches"))).withColumn(
+        "league_draw_pct", pct(F.sum("draws").over(league), F.sum("matches").over(league))
+    )
+
+
 # ------------------------------------------------------------------ episodes
 def all_episodes(matches: DataFrame, teams: object = "all") -> DataFrame:
     """Every maximal run of draws (series_type 1) and non-draws (0) in each team's whole history.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: White space of any script at the start or the end.
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
+
 
 def _latest_per_league(directory: DataFrame) -> DataFrame:
     """Copies of a league collapse to its payload with the latest fetched_at."""
@@ -12,18 +15,26 @@ def _latest_per_league(directory: DataFrame) -> DataFrame:
     return directory.groupBy(F.col("league.id").alias("league_id")).agg(latest).select("league_id", "v.*")
 
 
-def _fold(c) -> F.Column:
-    return F.lower(F.trim(c))
+def league_types(directory: DataFrame) -> DataFrame:
+    """Whether each league of the catalog is a `League` or a `Cup`."""
+    return _latest_per_league(directory).select("league_id", F.col("league.type").alias("league_type"))
+
+
+def _fold(name: Column) -> Column:
+    """A name without white space around it and regardless of case.
+
+    Upper case comes first, as some letters have the same upper case only ('ß' and 'SS').
+    """
+    return F.lower(F.upper(F.regexp_replace(name, _OUTER_SPACE, "")))
 
 
 def league_catalog(directory: DataFrame, country: str) -> DataFrame:
-    """Leagues whose country name equals ``country`` ignoring case and outer spaces.
+    """Leagues whose country name equals ``country`` ignoring case and outer white space.
 
     Only the catalog's country name is compared; the text the catalog was
     originally searched with plays no part.
     """
-    q = country.strip().lower()
-    hits = directory.filter(_fold(F.col("country.name")) == F.lit(q))
+    hits = directory.filter(_fold(F.col("country.name")) == _fold(F.lit(country)))
     return _latest_per_league(hits).select(
         "league_id",
         F.col("league.name").alias("league_name"),
@@ -39,7 +50,7 @@ def league_season_details(directory: DataFrame, league_id: int | None = None) ->
     latest = _latest_per_league(directory)
     seasons = latest.select("league_id", F.inline("seasons"))
 
-    def day(c: str) -> F.Column:
+    def day(c: str) -> Column:
         return F.when(F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col(c), "yyyy-MM-dd"))
 
     typed = seasons.select(

@@ -144,8 +144,11 @@ def load_sheets(lines: DataFrame, mode: str = "failfast") -> SheetLoad:
     for df in parsed.values():
         part = df.select("file_name", "line_no", "kind", "bad")
         flags = part if flags is None else flags.unionByName(part)
+    # headers count for nothing, but give a file without data lines its row
+    headers = clean.filter((F.col("line_no") == 1) & F.col("kind").isin(*SHEET_KINDS))
+    flags = flags.unionByName(headers.select("file_name", "line_no", "kind", F.lit(None).cast("boolean").alias("bad")))
     per_file = flags.groupBy("file_name", "kind").agg(
-        F.count(F.lit(1)).cast("int").alias("data_lines"),
+        F.count("bad").cast("int").alias("data_lines"),
         F.count_if("bad").cast("int").alias("bad_lines"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
     )
@@ -174,6 +177,33 @@ def market_values(load: SheetLoad) -> DataFrame:
     )
 
 
+def market_value_vs_table(table: DataFrame, load: SheetLoad) -> DataFrame:
+    """Each row of the league tables beside the team's squad value and how that ranks in its league-season.
+
+    Of several lines for a team and season the last counts, even if its value is
+    empty. Equal values share a rank; `rank_gain` is positive for a team placed
+    above its value. Teams without a value keep their row, with nulls.
+    """
+    values = _last_per_key(load.tables["team_market_value"], ["team_id", "season"]).select(
+        "team_id", "season", F.col("total_market_value").alias("squad_value")
+    )
+    by_value = Window.partitionBy("league_id", "season").orderBy(F.col("squad_value").desc_nulls_last())
+    rank = F.when(F.col("squad_value").isNotNull(), F.rank().over(by_value))
+    ranked = table.join(values, ["team_id", "season"], "left").withColumn("value_rank", rank)
+    return ranked.select(
+        "league_id",
+        "season",
+        "team_id",
+        "team_position",
+        "d",
+        "pts",
+        "squad_value",
+        "value_rank",
+        (F.col("value_rank") - F.col("team_position")).alias("rank_gain"),
+        F.when(F.col("pts") != 0, F.col("squad_value") / F.col("pts")).alias("value_per_point"),
+    )
+
+
 def season_label(load: SheetLoad) -> DataFrame:
     """'YYYY/YYYY' label of each (league_id, season) of the seasons sheet."""
     seasons = _last_per_key(load.tables["seasons"], ["league_id", "season"])

@@ -24,7 +24,7 @@ from matchday.operators import streaks as SK
 from matchday.operators import teams as TM
 from matchday.operators import warehouse as WH
 from matchday.plans import pipeline as PL
-from matchday.plans.store import TableStore, children, ensure_checkpoint_dir
+from matchday.plans.store import TableStore, ensure_checkpoint_dir, read_if_written
 from matchday.schemas import RESULTS
 from matchday.sources import catalog as CT
 from matchday.sources import sheets as SH
@@ -307,12 +307,25 @@ def draw_performance(spark: SparkSession, data_dir: str, seasons: object = "all"
 
 
 # ------------------------------------------------------------------ warehouse
+# Each job reads the feed once: what it needs several times is checkpointed and passed on.
 def _warehouse(spark: SparkSession, data_dir: str, streak_mode: str = "played") -> dict[str, DataFrame]:
-    feed = _feed(spark, data_dir)
-    usable = Q.usable_feed(feed, Q.fetch_validation(feed, T.fetch_log(spark, data_dir)))
+    usable = Q.usable_feed(_feed(spark, data_dir), T.fetch_log(spark, data_dir))
     return PL.build_tables(spark, usable, _sheets(spark, data_dir), streak_mode, persist=True)
 
 
+def _state_and_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current state of all fixtures and the played matches among them, both materialized."""
+    ensure_checkpoint_dir(spark)
+    state = _state(spark, data_dir).checkpoint()
+    return state, FX.played_matches(state).checkpoint()
+
+
+def _current_matches(matches: DataFrame) -> DataFrame:
+    """The matches of each league's current season."""
+    current = WH.current_season(matches).withColumnRenamed("current_season", "season")
+    return matches.join(current, ["league_id", "season"], "left_semi").checkpoint()
+
+
 def dim_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.dim_fixtures(fixtures_table(spark, data_dir))
 
@@ -325,27 +338,43 @@ def dim_league_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.dim_league_season(_sheets(spark, data_dir))
 
 
+def dim_standings_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types among the standings that the feed gives rise to, with their names."""
+    found = fact_standings(spark, data_dir).select("standings_type_id").distinct()
+    return WH.dim_standings_type(spark).join(found, "standings_type_id", "left_semi")
+
+
+def _fact_results(state: DataFrame, matches: DataFrame, streak_mode: str = "played") -> DataFrame:
+    if SK._check_mode(streak_mode) == "played":
+        prematch = SK.prematch_streaks_played(matches)
+    else:
+        prematch = SK.prematch_streaks_schedule(FX.fixtures_table(state), FX.results_table(state))
+    return WH.fact_results(matches, SK.fixture_streaks(prematch))
+
+
 def fact_results(spark: SparkSession, data_dir: str, streak_mode: str = "played") -> DataFrame:
-    state = _state(spark, data_dir)
-    streaks = fixture_streaks(spark, data_dir, streak_mode)
-    return WH.fact_results(FX.fixtures_table(state), FX.results_table(state), streaks)
+    return _fact_results(*_state_and_matches(spark, data_dir), streak_mode)
+
+
+def _fact_standings(matches: DataFrame) -> DataFrame:
+    return WH.fact_standings(ST.standings_by_round(matches), ST.venue_standings_by_round(matches))
 
 
 def fact_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _matches(spark, data_dir)
-    return WH.fact_standings(ST.standings_by_round(m), ST.venue_standings_by_round(m))
+    return _fact_standings(_matches(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.surrogate_keys(fact_results(spark, data_dir), fact_standings(spark, data_dir))
+    m = _matches(spark, data_dir)
+    return WH.surrogate_keys(m, _fact_standings(m))
 
 
 def current_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.current_season(fact_results(spark, data_dir))
+    return WH.current_season(FX.played_matches(_state(spark, data_dir)))
 
 
 def current_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.current_round(fact_results(spark, data_dir))
+    return WH.current_round(FX.played_matches(_state(spark, data_dir)))
 
 
 def next_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,42 +382,49 @@ def next_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.current_standings(
-        fact_standings(spark, data_dir), current_round(spark, data_dir), team_directory(spark, data_dir)
-    )
+    m = _matches(spark, data_dir)
+    latest = _current_matches(m)
+    return WH.current_standings(_fact_standings(latest), WH.current_round(latest), TM.team_directory(m))
 
 
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.current_table(current_standings(spark, data_dir))
 
 
+def _results_view(spark: SparkSession, data_dir: str, state: DataFrame, matches: DataFrame) -> DataFrame:
+    fx = FX.fixtures_table(state)
+    names = SH.dim_team(TM.team_directory(matches), _sheets(spark, data_dir))
+    return WH.match_results_view(WH.dim_fixtures(fx), fx, matches, names)
+
+
 def match_results_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    fx = fixtures_table(spark, data_dir)
-    return WH.match_results_view(
-        WH.dim_fixtures(fx), fx, fact_results(spark, data_dir), dim_team(spark, data_dir)
-    )
+    return _results_view(spark, data_dir, *_state_and_matches(spark, data_dir))
 
 
 def match_performance(spark: SparkSession, data_dir: str, round_offset: int = 0) -> DataFrame:
-    return WH.match_performance(fact_results(spark, data_dir), fact_standings(spark, data_dir), round_offset)
+    m = _matches(spark, data_dir)
+    overall = ST.standings_by_round(m).withColumn("standings_type_id", F.lit(1))
+    results = WH.fact_results(m, SK.fixture_streaks(SK.prematch_streaks_played(m)))
+    return WH.match_performance(results, overall.checkpoint(), round_offset)
 
 
 def last_round_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.last_round_results(match_results_view(spark, data_dir), current_round(spark, data_dir))
+    state, m = _state_and_matches(spark, data_dir)
+    return WH.last_round_results(_results_view(spark, data_dir, state, m), WH.current_round(m))
 
 
 def next_round_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.next_round_fixtures(match_results_view(spark, data_dir), next_round(spark, data_dir))
+    state, m = _state_and_matches(spark, data_dir)
+    upcoming = WH.next_round(WH.current_round(m), dim_league_season(spark, data_dir))
+    return WH.next_round_fixtures(_results_view(spark, data_dir, state, m), upcoming)
 
 
 def upcoming_fixtures_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    state = _state(spark, data_dir).checkpoint()  # read for the fixtures to come and for the played ones
-    return PN.upcoming_fixtures_preview(state, FX.played_matches(state).checkpoint())
+    return PN.upcoming_fixtures_preview(*_state_and_matches(spark, data_dir))
 
 
 def league_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WH.league_outcome_shares(fact_results(spark, data_dir), dim_league_season(spark, data_dir))
+    return WH.league_outcome_shares(FX.played_matches(_state(spark, data_dir)), dim_league_season(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,7 +521,7 @@ def append_rows(spark: SparkSession, data_dir: str, store_root: str | None = Non
     schema = StructType(
         [*RESULTS.fields, StructField("created", TimestampType()), StructField("load_seq", LongType())]
     )
-    log = spark.read.schema(schema).parquet(path) if children(spark, path) else spark.createDataFrame([], schema)
+    log = read_if_written(spark, path, schema) or spark.createDataFrame([], schema)
     batch = PL.stamped_batch(log, results_table(spark, data_dir), latest_fetch_time(_feed(spark, data_dir)))
     batch.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
@@ -501,7 +537,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, store_root: str | None
     key = ["league_id", "season", "round", "team_id"]
     batch = store.materialize(standings_by_round(spark, data_dir))
     inserted = store.materialize(PL.insert_if_absent(store.read("standings"), batch, key))
-    store.replace_where("standings", F.lit(False), inserted)
+    store.append("standings", inserted)
     return inserted
 
 
@@ -532,9 +568,8 @@ def truncate_reload(spark: SparkSession, data_dir: str, store_root: str | None =
 def export_tables_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the six historical-load CSV outputs and report their row counts as read back."""
     root = out_root or fresh_store_root(spark, "export")
-    state = _state(spark, data_dir)
-    m = FX.played_matches(state)
-    venue = ST.venue_standings_by_round(m)
+    state, m = _state_and_matches(spark, data_dir)
+    venue = ST.venue_standings_by_round(m).checkpoint()
     outputs = {
         "results": FX.results_table(state),
         "fixtures": FX.fixtures_table(state),
@@ -577,19 +612,19 @@ def market_value_load(spark: SparkSession, data_dir: str, store_root: str | None
     return store.read("market_value")
 
 
-def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the warehouse views and lookup functions for SQL users; returns what was registered."""
+def sql_surface(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Register the warehouse views and lookup functions for SQL users; returns what was registered.
+
+    The views read the tables that a full rebuild has stored under `store_root`;
+    without it the tables are built first. Later loads show in views that are
+    registered after them.
+    """
     from matchday.plans import sql_surface as SQ
 
-    views = {
-        "match_results_view": match_results_view(spark, data_dir),
-        "current_standings": current_standings(spark, data_dir),
-        "match_performance": match_performance(spark, data_dir),
-        "league_outcome_shares": league_outcome_shares(spark, data_dir),
-    }
-    return SQ.register(
-        spark, views, current_season(spark, data_dir), current_round(spark, data_dir), next_round(spark, data_dir)
-    )
+    root = store_root or fresh_store_root(spark, "warehouse")
+    if store_root is None:
+        full_rebuild(spark, data_dir, root)
+    return SQ.register_stored(spark, TableStore(spark, root))
 
 
 def jdbc_table_io(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "FIXTURES") -> DataFrame:

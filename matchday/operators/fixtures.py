@@ -178,7 +178,7 @@ def fixtures_table(state: DataFrame, extra: Iterable[Column] = ()) -> DataFrame:
     )
 
 
-def results_table(state: DataFrame) -> DataFrame:
+def results_table(state: DataFrame, extra: Iterable[Column] = ()) -> DataFrame:
     """One result row per played regular-season match; the outcome is decided by goals only."""
     played = played_only(regular_season_only(state))
     ht_home = F.coalesce(F.col("halftime_home"), F.lit(0))
@@ -194,6 +194,7 @@ def results_table(state: DataFrame) -> DataFrame:
         (ht_home + ht_away).alias("halftime_goals_total"),
         (F.col("goals_home") + F.col("goals_away")).alias("fulltime_goals_total"),
         C.match_result("goals_home", "goals_away").alias("match_result"),
+        *extra,
     )
 
 
@@ -228,6 +229,18 @@ def feed_of_seasons(feed: DataFrame, seasons: object = "all") -> DataFrame:
     return feed if chosen is None else feed.filter(F.col("league.season").isin(chosen))
 
 
+def in_league_seasons(league_seasons: Iterable[tuple[int, int]]) -> Column:
+    """Whether a feed row is of one of a few league-seasons; the first two conditions reach the scan."""
+    by_season: dict[int, list[int]] = {}
+    for league, season in league_seasons:
+        by_season.setdefault(season, []).append(league)
+    exact = F.lit(False)
+    for season, leagues in by_season.items():
+        exact |= (F.col("league.season") == season) & F.col("league.id").isin(leagues)
+    every = sorted({league for leagues in by_season.values() for league in leagues})
+    return F.col("league.season").isin(sorted(by_season)) & F.col("league.id").isin(every) & exact
+
+
 def select_seasons(matches: DataFrame, seasons: object = "all") -> DataFrame:
     """Matches of one season, a list of seasons, or all; an empty list keeps nothing."""
     chosen = _selection(seasons)

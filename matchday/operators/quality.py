@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from matchday.functions import columns as C
 
 # ------------------------------------------------------------------ fetches
-FETCH_STATUSES = ("orphan", "failed", "truncated", "duplicated", "ok")
+def _failed() -> Column:
+    """Whether a listed fetch brought errors instead of fixtures."""
+    return (F.coalesce(F.size("errors"), F.lit(0)) > 0) | F.coalesce(F.col("http_status") != 200, F.lit(True))
 
 
 def fetch_validation(feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
@@ -32,13 +34,12 @@ def fetch_validation(feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     both = log.join(per_fetch, "fetch_id", "full")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     distinct = F.coalesce(F.col("distinct_fixtures"), F.lit(0)).cast("long")
-    failed = (F.coalesce(F.size("errors"), F.lit(0)) > 0) | F.coalesce(F.col("http_status") != 200, F.lit(True))
     truncated = F.coalesce(F.col("paging.current") < F.col("paging.total"), F.lit(False)) | F.coalesce(
         distinct < F.col("declared"), F.lit(False)
     )
     status = (
         F.when(F.col("listed").isNull(), "orphan")
-        .when(failed, "failed")
+        .when(_failed(), "failed")
         .when(truncated, "truncated")
         .when(rows > distinct, "duplicated")
         .otherwise("ok")
@@ -48,10 +49,9 @@ def fetch_validation(feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def usable_feed(feed: DataFrame, validation: DataFrame) -> DataFrame:
-    """Feed rows of every fetch that is not 'failed' (a small anti-join; AQE broadcasts it)."""
-    failed = validation.filter(F.col("status") == "failed").select("fetch_id")
-    return feed.join(failed, "fetch_id", "left_anti")
+def usable_feed(feed: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Feed rows of every fetch that `fetch_validation` does not call failed; the manifest alone tells."""
+    return feed.join(fetch_log.filter(_failed()).select("fetch_id"), "fetch_id", "left_anti")
 
 
 # ------------------------------------------------------------------ result versions
@@ -119,16 +119,6 @@ def _key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def _violation(df: DataFrame, table: str, constraint: str, kind: str) -> DataFrame:
-    return df.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(constraint).alias("constraint_name"),
-        F.lit(kind).alias("kind"),
-        "key_value",
-        "rows",
-    )
-
-
 def constraint_violations(
     tables: dict[str, DataFrame],
     keys: dict[str, list[str]] | None = None,
@@ -141,24 +131,15 @@ def constraint_violations(
     for table, cols in keys.items():
         if table not in tables:
             continue
-        df = tables[table]
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        pk = f"pk_{table}"
-        parts.append(_violation(df.filter(any_null).select(_key_text(cols).alias("key_value")), table, pk, "null_key"))
-        dup = (
-            df.filter(~any_null)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
-            .select(_key_text(cols).alias("key_value"), "n")
-        )
+        found = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(any_null | (F.col("rows") > 1))
         parts.append(
-            dup.select(
+            found.select(
                 F.lit(table).alias("table_name"),
-                F.lit(pk).alias("constraint_name"),
-                F.lit("duplicate").alias("kind"),
-                "key_value",
-                F.col("n").alias("rows"),
+                F.lit(f"pk_{table}").alias("constraint_name"),
+                F.when(any_null, "null_key").otherwise("duplicate").alias("kind"),
+                _key_text(cols).alias("key_value"),
+                "rows",
             )
         )
     for child, ccols, parent, pcols in references:
@@ -168,6 +149,15 @@ def constraint_violations(
         all_set = reduce(lambda a, b: a & b, [F.col(x).isNotNull() for x in ccols])
         parent_keys = tables[parent].select(*[F.col(p).alias(q) for p, q in zip(pcols, ccols)]).distinct()
         orphans = c.filter(all_set).select(*ccols).join(parent_keys, ccols, "left_anti")
-        name = f"fk_{child}_{'_'.join(ccols)}"
-        parts.append(_violation(orphans.select(_key_text(ccols).alias("key_value")), child, name, "orphan"))
+        parts.append(
+            orphans.groupBy(_key_text(ccols).alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(
+                F.lit(child).alias("table_name"),
+                F.lit(f"fk_{child}_{'_'.join(ccols)}").alias("constraint_name"),
+                F.lit("orphan").alias("kind"),
+                "key_value",
+                "rows",
+            )
+        )
     return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,8 @@ stays small whatever the data size.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,10 +86,10 @@ def prematch_streaks_schedule(fixtures: DataFrame, results: DataFrame) -> DataFr
     return _prematch(sides)
 
 
-def fixture_streaks(prematch: DataFrame) -> DataFrame:
+def fixture_streaks(prematch: DataFrame, extra: Iterable[Column] = ()) -> DataFrame:
     """Both sides' pre-match streaks on one row per fixture (a keyed aggregate, not a self-join)."""
     home = F.col("is_home")
-    return prematch.groupBy("fixture_id").agg(
+    return prematch.groupBy("fixture_id", *extra).agg(
         F.max(F.when(home, F.col("no_draw_streak"))).alias("no_draw_home"),
         F.max(F.when(home, F.col("draw_streak"))).alias("draw_home"),
         F.max(F.when(~home, F.col("no_draw_streak"))).alias("no_draw_away"),

@@ -8,7 +8,9 @@ subqueries evaluated row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.functions import columns as C
@@ -17,10 +19,10 @@ from matchday.schemas import DIM_STANDINGS_TYPE
 COUNTERS = ["mp", "w", "d", "l", "gf", "ga", "gd", "pts"]
 
 
-def dim_fixtures(fixtures: DataFrame) -> DataFrame:
+def dim_fixtures(fixtures: DataFrame, extra: Iterable[Column] = ()) -> DataFrame:
     """Fixture id, UTC kickoff without zone and epoch value of every regular-season fixture."""
     return fixtures.select(
-        "fixture_id", F.col("fixture_date").alias("fixture_date_utc"), "fixture_timestamp"
+        "fixture_id", F.col("fixture_date").alias("fixture_date_utc"), "fixture_timestamp", *extra
     )
 
 
@@ -29,27 +31,26 @@ def dim_standings_type(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(C.STANDINGS_TYPES, DIM_STANDINGS_TYPE)
 
 
-def fact_results(fixtures: DataFrame, results: DataFrame, streaks: DataFrame) -> DataFrame:
+def fact_results(matches: DataFrame, streaks: DataFrame) -> DataFrame:
     """Played regular-season matches with teams, round, both sides' pre-match streaks and the result."""
-    joined = fixtures.join(results, "fixture_id").join(streaks, "fixture_id")
-    return joined.select(
+    return matches.join(streaks, "fixture_id").select(
         C.surrogate_key("fixture_id").alias("id"),
         "fixture_id",
         "league_id",
-        F.col("league_season").alias("season"),
-        F.col("league_round").alias("round"),
-        F.col("teams_home_id").alias("team_home_id"),
-        F.col("teams_away_id").alias("team_away_id"),
+        "season",
+        "round",
+        F.col("home_team_id").alias("team_home_id"),
+        F.col("away_team_id").alias("team_away_id"),
         "no_draw_home",
         "draw_home",
         "no_draw_away",
         "draw_away",
         "goals_home",
         "goals_away",
-        "score_halftime_home",
-        "score_halftime_away",
-        "halftime_goals_total",
-        "fulltime_goals_total",
+        F.col("ht_home").alias("score_halftime_home"),
+        F.col("ht_away").alias("score_halftime_away"),
+        F.col("ht_total").alias("halftime_goals_total"),
+        F.col("ft_total").alias("fulltime_goals_total"),
         "match_result",
     )
 
@@ -88,14 +89,15 @@ def surrogate_keys(fact_results_df: DataFrame, fact_standings_df: DataFrame) ->
 
 
 # ------------------------------------------------------------------ current season and rounds
-def current_season(fact_results_df: DataFrame) -> DataFrame:
+# These and the outcome shares take played matches, from the match set or from the stored facts.
+def current_season(matches: DataFrame) -> DataFrame:
     """Each league's latest season with a result."""
-    return fact_results_df.groupBy("league_id").agg(F.max("season").alias("current_season"))
+    return matches.groupBy("league_id").agg(F.max("season").alias("current_season"))
 
 
-def current_round(fact_results_df: DataFrame) -> DataFrame:
+def current_round(matches: DataFrame) -> DataFrame:
     """Each league's highest round with a result in its current season (scoped to that league)."""
-    latest = fact_results_df.groupBy("league_id").agg(F.max(F.struct("season", "round")).alias("m"))
+    latest = matches.groupBy("league_id").agg(F.max(F.struct("season", "round")).alias("m"))
     return latest.select("league_id", F.col("m.season").alias("season"), F.col("m.round").alias("current_round"))
 
 
@@ -129,7 +131,7 @@ def current_table(current_standings_df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ views
 def match_results_view(
-    dim_fixtures_df: DataFrame, fixtures: DataFrame, fact_results_df: DataFrame, dim_team_df: DataFrame
+    dim_fixtures_df: DataFrame, fixtures: DataFrame, matches: DataFrame, dim_team_df: DataFrame
 ) -> DataFrame:
     """Every fixture with kickoff, both team names and score text (null until played), by kickoff."""
     sched = fixtures.select(
@@ -142,7 +144,7 @@ def match_results_view(
     )
     home = dim_team_df.select(F.col("team_id").alias("teams_home_id"), F.col("team_name").alias("team_home_name"))
     away = dim_team_df.select(F.col("team_id").alias("teams_away_id"), F.col("team_name").alias("team_away_name"))
-    score = fact_results_df.select(
+    score = matches.select(
         "fixture_id", C.score_label("goals_home", "goals_away").alias("match_result")
     )
     view = (
@@ -233,9 +235,9 @@ def next_round_fixtures(view: DataFrame, next_rounds: DataFrame) -> DataFrame:
     return view.join(at, ["league_id", "season", "round"], "left_semi")
 
 
-def league_outcome_shares(fact_results_df: DataFrame, league_seasons: DataFrame) -> DataFrame:
+def league_outcome_shares(matches: DataFrame, league_seasons: DataFrame) -> DataFrame:
     """Outcome fractions per league-season (half up to 2 decimals), with league name and country."""
-    counts = fact_results_df.groupBy("league_id", "season", "match_result").agg(F.count(F.lit(1)).alias("n"))
+    counts = matches.groupBy("league_id", "season", "match_result").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("league_id", "season").agg(F.sum("n").alias("total"))
     names = league_seasons.select("league_id", "league_name", "league_country").distinct()
     shares = counts.join(totals, ["league_id", "season"]).join(names, "league_id")

@@ -9,10 +9,11 @@ current standings of the leagues they touched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from matchday.operators import fixtures as FX
 from matchday.operators import quality as Q
@@ -20,7 +21,7 @@ from matchday.operators import standings as ST
 from matchday.operators import streaks as SK
 from matchday.operators import teams as TM
 from matchday.operators import warehouse as WH
-from matchday.plans.store import TableStore, ensure_checkpoint_dir
+from matchday.plans.store import Parts, TableStore, ensure_checkpoint_dir
 from matchday.sources import sheets as SH
 
 POLICIES = ("restate", "freeze")
@@ -44,44 +45,58 @@ REBUILD_TABLES = [
 
 
 def build_tables(
-    spark: SparkSession, feed: DataFrame, sheets: SH.SheetLoad, streak_mode: str = "played", persist: bool = False
+    spark: SparkSession,
+    feed: DataFrame,
+    sheets: SH.SheetLoad,
+    streak_mode: str = "played",
+    persist: bool = False,
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Every table a full rebuild writes, as lazy DataFrames over the given feed rows and sheets."""
+    """Every table a full rebuild writes, over the given feed rows and sheets.
+
+    Later tables are built from earlier ones. `keep` stores a table as soon as it
+    is defined and returns what was stored, so that nothing is computed twice;
+    with `persist` and without `keep` tables are checkpointed.
+    """
     SK._check_mode(streak_mode)
     state = FX.current_state(feed)
-    matches = FX.played_matches(state)
     if persist:
         ensure_checkpoint_dir(spark)
-        state = state.checkpoint(eager=True)
-        matches = FX.played_matches(state).checkpoint(eager=True)
-    fixtures = FX.fixtures_table(state)
-    results = FX.results_table(state)
-    overall = ST.standings_by_round(matches)
+        keep = keep or (lambda _, table: table.checkpoint())
+        state = state.checkpoint()
+    matches = FX.played_matches(state)
+    if persist:
+        matches = matches.checkpoint()
+    tables: dict[str, DataFrame] = {}
+
+    def add(name: str, table: DataFrame) -> DataFrame:
+        tables[name] = keep(name, table) if keep else table
+        return tables[name]
+
+    part = F.col("season").cast("string").alias("part")
+    fixtures = add("fixtures", FX.fixtures_table(state))
+    results = add("results", FX.results_table(state, [part]))
+    overall = add("standings", ST.standings_by_round(matches))
     venue = ST.venue_standings_by_round(matches)
+    if persist:
+        venue = venue.checkpoint()
+    home = add("standings_home", venue.filter("venue = 'home'").drop("venue"))
+    away = add("standings_away", venue.filter("venue = 'away'").drop("venue"))
     if streak_mode == "played":
         prematch = SK.prematch_streaks_played(matches)
     else:
         prematch = SK.prematch_streaks_schedule(fixtures, results)
-    streaks = SK.fixture_streaks(prematch)
+    streaks = add("streaks", SK.fixture_streaks(prematch, [part]))
+    add("dim_fixtures", WH.dim_fixtures(fixtures, [F.col("league_season").cast("string").alias("part")]))
     directory = TM.team_directory(matches)
-    fact_results = WH.fact_results(fixtures, results, streaks)
-    fact_standings = WH.fact_standings(overall, venue)
-    current = WH.current_standings(fact_standings, WH.current_round(fact_results), directory)
-    return {
-        "fixtures": fixtures,
-        "results": results,
-        "standings": overall,
-        "standings_home": venue.filter(F.col("venue") == "home").drop("venue"),
-        "standings_away": venue.filter(F.col("venue") == "away").drop("venue"),
-        "streaks": streaks,
-        "dim_fixtures": WH.dim_fixtures(fixtures),
-        "dim_team": SH.dim_team(directory, sheets),
-        "dim_league_season": SH.dim_league_season(sheets),
-        "dim_standings_type": WH.dim_standings_type(spark),
-        "fact_results": fact_results,
-        "fact_standings": fact_standings,
-        "current_standings": current,
-    }
+    add("dim_team", SH.dim_team(directory, sheets))
+    add("dim_league_season", SH.dim_league_season(sheets))
+    add("dim_standings_type", WH.dim_standings_type(spark))
+    add("fact_results", WH.fact_results(matches, streaks))
+    by_venue = [table.withColumn("venue", F.lit(name)) for name, table in (("home", home), ("away", away))]
+    facts = add("fact_standings", WH.fact_standings(overall, by_venue[0].unionByName(by_venue[1])))
+    add("current_standings", WH.current_standings(facts, WH.current_round(matches), directory))
+    return tables
 
 
 class KeyGateError(RuntimeError):
@@ -109,22 +124,25 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild every staging and warehouse table from all landed snapshots and sheets.
 
-    Failed fetches are skipped; the sheets load in quarantine mode. The key
-    gate runs before any table is replaced, so on failure the old tables stay.
+    Failed fetches are skipped; the sheets load in quarantine mode. Tables are
+    written beside the stored ones, and take their places only after the key
+    gate, so on failure the old tables stay.
     Returns one row per written table with its row count.
     """
-    usable = Q.usable_feed(feed, Q.fetch_validation(feed, fetch_log))
-    sheets = SH.load_sheets(sheet_lines, "quarantine")
-    tables = build_tables(spark, usable, sheets, streak_mode, persist=True)
     store = TableStore(spark, store_root)
-    materialized = {name: store.materialize(df) for name, df in tables.items()}
-    key_gate(materialized)
-    counts = []
+    written: dict[str, Parts] = {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        written[name] = store.write(name, table)
+        return store.read_parts(name, written[name])
+
+    sheets = SH.load_sheets(sheet_lines, "quarantine")
+    tables = build_tables(spark, Q.usable_feed(feed, fetch_log), sheets, streak_mode, persist=True, keep=write)
+    key_gate(tables)
     with store.transaction():
-        for name in REBUILD_TABLES:
-            store.overwrite(name, materialized[name])
-            counts.append((name, materialized[name].count()))
-    return spark.createDataFrame(counts, _COUNTS)
+        for name, parts in written.items():
+            store.put(name, parts)
+    return spark.createDataFrame([(name, tables[name].count()) for name in REBUILD_TABLES], _COUNTS)
 
 
 # ------------------------------------------------------------------ current standings
@@ -136,15 +154,17 @@ def refresh_current_standings(spark: SparkSession, store_root: str, leagues: lis
     return _refresh_current_standings(TableStore(spark, store_root), leagues)[0]
 
 
-def _refresh_current_standings(store: TableStore, leagues: list[int] | None) -> tuple[DataFrame, int, int]:
+def _refresh_current_standings(
+    store: TableStore, leagues: list[int] | None, names: DataFrame | None = None
+) -> tuple[DataFrame, int, int]:
     """The touched leagues' current standings, and how many rows were inserted and deleted."""
     facts = store.read("fact_results")
-    standings = store.read("fact_standings")
-    names = TM.team_directory(_stored_matches(store))
     if leagues is not None:
         facts = facts.filter(F.col("league_id").isin(leagues))
-        standings = standings.filter(F.col("league_id").isin(leagues))
-    fresh = WH.current_standings(standings, WH.current_round(facts), names)
+    latest = store.materialize(WH.current_round(facts))
+    seasons = [r.season for r in latest.select("season").distinct().collect()]
+    standings = store.read("fact_standings", seasons)
+    fresh = WH.current_standings(standings, latest, names or TM.team_directory(_stored_matches(store)))
     touched = F.lit(True) if leagues is None else F.col("league_id").isin(leagues)
     inserted, deleted = store.replace_where("current_standings", touched, fresh)
     return store.read("current_standings").filter(touched), inserted, deleted
@@ -213,69 +233,62 @@ def merge_league_seasons(
     league_seasons: list[tuple[int, int]],
     policy: str = "restate",
     streak_mode: str = "played",
+    store: TableStore | None = None,
 ) -> DataFrame:
-    """Recompute a set of league-seasons from their feed rows and merge them in one pass per table."""
+    """Recompute a set of league-seasons from their feed rows and merge them in one pass per table.
+
+    With a `store` the merge takes part in its transaction.
+    """
     if policy not in POLICIES:
         raise ValueError(f"policy must be 'restate' or 'freeze', not {policy!r}")
-    keys_schema = StructType([StructField("league_id", IntegerType()), StructField("season", IntegerType())])
-    keys = spark.createDataFrame(sorted(set(league_seasons)), keys_schema)
+    own = ["league_id", "season"]
+    keys = spark.createDataFrame(sorted(set(league_seasons)), "league_id int, season int")
     seasons = sorted({s for _, s in league_seasons})
     leagues = sorted({lg for lg, _ in league_seasons})
-    ls_feed = feed.join(
-        keys.select(F.col("league_id").alias("_l"), F.col("season").alias("_s")),
-        (F.col("league.id") == F.col("_l")) & (F.col("league.season") == F.col("_s")),
-        "left_semi",
-    )
-    usable = Q.usable_feed(ls_feed, Q.fetch_validation(ls_feed, fetch_log))
+    store = store or TableStore(spark, store_root)
     sheets = SH.load_sheets(sheet_lines, "quarantine")
-    store = TableStore(spark, store_root)
-    new = {k: store.materialize(v) for k, v in build_tables(spark, usable, sheets, streak_mode, persist=True).items()}
+    usable = Q.usable_feed(feed.filter(FX.in_league_seasons(league_seasons)), fetch_log)
+    new = build_tables(spark, usable, sheets, streak_mode, persist=True)
 
     fx_keys = keys.select("league_id", F.col("season").alias("league_season"))
-    old_ids = store.read("fixtures").join(fx_keys, ["league_id", "league_season"], "left_semi").select("fixture_id")
+    old_ids = store.read("fixtures", seasons).join(fx_keys, ["league_id", "league_season"], "left_semi").select("fixture_id")
     ids = store.materialize(old_ids.unionByName(new["fixtures"].select("fixture_id")).distinct())
-
     report = []
 
-    def replace(table: str, drop, rows: DataFrame, by_season: bool = True) -> None:
-        ins, dele = store.replace_where(table, drop, rows, seasons if by_season else None)
-        report.append((table, ins, dele))
+    def replace(table: str, drop: DataFrame, rows: DataFrame) -> None:
+        report.append((table, *store.replace_where(table, drop, rows, seasons)))
+
+    def add_unseen(table: str, key: list[str]) -> None:
+        unseen = new[table].join(store.read(table, seasons).select(*key), key, "left_anti")
+        report.append((table, store.append(table, unseen), 0))
 
     with store.transaction():
         replace("fixtures", fx_keys, new["fixtures"])
-        replace("dim_fixtures", ids, new["dim_fixtures"], by_season=False)
+        replace("dim_fixtures", ids, new["dim_fixtures"])
         replace("fact_results", keys, new["fact_results"])
         if policy == "restate":
-            replace("results", ids, new["results"], by_season=False)
+            replace("results", ids, new["results"])
             for t in ("standings", "standings_home", "standings_away"):
                 replace(t, keys, new[t])
-            replace("streaks", ids, new["streaks"], by_season=False)
+            replace("streaks", ids, new["streaks"])
             replace("fact_standings", keys, new["fact_standings"])
         else:
-            stored_results = store.read("results").select("fixture_id")
-            fresh_results = new["results"].join(stored_results, "fixture_id", "left_anti")
-            replace("results", F.lit(False), fresh_results, by_season=False)
-            key = ["league_id", "season", "round", "team_id"]
+            add_unseen("results", ["fixture_id"])
             for t in ("standings", "standings_home", "standings_away"):
-                unseen = store.materialize(new[t].join(store.read(t).select(*key), key, "left_anti"))
-                replace(t, F.lit(False), unseen)
-            replace("streaks", new["streaks"].select("fixture_id"), new["streaks"], by_season=False)
-            fkey = ["league_id", "season", "standings_type_id", "round", "team_id"]
-            unseen_f = store.materialize(
-                new["fact_standings"].join(store.read("fact_standings").select(*fkey), fkey, "left_anti")
-            )
-            replace("fact_standings", F.lit(False), unseen_f)
-        listed, own = new["dim_league_season"], ["league_id", "season"]
+                add_unseen(t, ["league_id", "season", "round", "team_id"])
+            replace("streaks", new["streaks"].select("fixture_id"), new["streaks"])
+            add_unseen("fact_standings", ["league_id", "season", "standings_type_id", "round", "team_id"])
         if not store.exists("dim_league_season"):
-            replace("dim_league_season", F.lit(True), listed, by_season=False)
+            store.overwrite("dim_league_season", new["dim_league_season"])
+            report.append(("dim_league_season", new["dim_league_season"].count(), 0))
         elif policy == "restate":
-            replace("dim_league_season", keys, listed.join(keys, own, "left_semi"), by_season=False)
+            replace("dim_league_season", keys, new["dim_league_season"].join(keys, own, "left_semi"))
         if not store.exists("dim_standings_type"):
             store.overwrite("dim_standings_type", new["dim_standings_type"])
         # Team names are global (latest kickoff anywhere), so the dimension is recomputed from the store.
-        directory = TM.team_directory(_stored_matches(store))
-        replace("dim_team", F.lit(True), SH.dim_team(directory, sheets), by_season=False)
-        _, inserted, deleted = _refresh_current_standings(store, leagues)
+        names = store.materialize(TM.team_directory(_stored_matches(store)))
+        report.append(("dim_team", *store.replace_where("dim_team", F.lit(True), SH.dim_team(names, sheets))))
+        _, inserted, deleted = _refresh_current_standings(store, leagues, names)
         report.append(("current_standings", inserted, deleted))
     return spark.createDataFrame(report, _LOAD)
 

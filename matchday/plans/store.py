@@ -1,28 +1,30 @@
-"""Parquet table store used by the loads: versioned folders per table under a root path.
+"""Stored tables of the loads, as Parquet folders under a root path.
 
-Nothing stored is ever overwritten. A write goes to a new folder, and a small
-manifest, put in place by one rename, says which folders make up each table. A
-load that breaks off leaves the old manifest and so the old tables, and
-``transaction`` makes all writes of a load appear at once. Tables with a season
-column have a folder per season, so a load writes only the seasons it touches.
+Nothing stored is ever overwritten. A load writes its rows to new folders, and
+in the end adds lines to the small table ``parts`` that name the folders of each
+table it changed. Readers follow the newest lines, so a load that breaks off
+changes nothing, and ``transaction`` makes all writes of a load appear at once.
+Tables are cut into seasons: a load reads and writes only the seasons it
+touches.
 
 Tables that were written as plain Parquet folders are read as they are.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchday import schemas as S
 
-# Declared schema and partition column of every stored table.
+# Declared schema of every stored table, and the column that holds its season. Rows of tables without
+# such a column bring their season as `part`, or belong to one part.
 TABLES: dict[str, tuple[StructType, str | None]] = {
     "fixtures": (S.FIXTURES, "league_season"),
     "results": (S.RESULTS, None),
@@ -32,14 +34,24 @@ TABLES: dict[str, tuple[StructType, str | None]] = {
     "streaks": (S.STREAKS, None),
     "dim_fixtures": (S.DIM_FIXTURES, None),
     "dim_team": (S.DIM_TEAM, None),
-    "dim_league_season": (S.DIM_LEAGUE_SEASON, None),
+    "dim_league_season": (S.DIM_LEAGUE_SEASON, "season"),
     "dim_standings_type": (S.DIM_STANDINGS_TYPE, None),
     "fact_results": (S.FACT_RESULTS, "season"),
     "fact_standings": (S.FACT_STANDINGS, "season"),
     "current_standings": (S.CURRENT_STANDINGS, None),
     "market_value": (S.MARKET_VALUE, None),
+    "newest_reports": (S.FIXTURE_FEED, None),
+    "applied_fetches": (S.APPLIED_FETCHES, "season"),
 }
 
+_PARTS = "load bigint, table_name string, part string, folder string"
+
+# The part of a table that isn't cut into seasons.
+_WHOLE = "all"
+
+# The folders of each part of a table.
+Parts = dict[str, tuple[str, ...]]
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), registered with the context."""
@@ -54,54 +66,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop path and its file system."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, without hidden ones; none if it doesn't exist."""
-    folder, fs = _file_system(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    return sorted(n for n in names if not n.startswith((".", "_")))
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet folder, or nothing if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class TableStore:
-    """Read, replace and merge the stored tables under ``root``."""
+    """Read, replace and merge the stored tables under ``root``; one load at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pending: dict[str, dict[str, str]] | None = None
+        self._pending: dict[str, Parts] | None = None
 
     def schema(self, table: str) -> StructType:
         return TABLES[table][0]
 
-    # ---------------------------------------------------------------- manifest
-    def _folders(self) -> dict[str, dict[str, str]]:
-        """By table, the folder of each part; inside a transaction, as its writes will leave them."""
-        if self._pending is not None:
-            return self._pending
-        versions = children(self.spark, f"{self.root}/manifests")
-        if not versions:
-            return {}
-        path, fs = _file_system(self.spark, f"{self.root}/manifests/{versions[-1]}")
-        stream = fs.open(path)
-        try:
-            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _commit(self, base: str, folders: dict[str, dict[str, str]]) -> None:
-        """Put the next manifest in place; fails if another load has done so since ``base``."""
-        draft, fs = _file_system(self.spark, f"{self.root}/manifests/.{uuid.uuid4().hex}")
-        stream = fs.create(draft)
-        stream.write(json.dumps(folders).encode())
-        stream.close()
-        target, _ = _file_system(self.spark, f"{self.root}/manifests/{int(base or 0) + 1:012d}")
-        if fs.exists(target) or not fs.rename(draft, target):
-            raise RuntimeError(f"another load has changed the tables under {self.root}; nothing was changed")
+    # ---------------------------------------------------------------- parts
+    def _listed(self) -> tuple[int, dict[str, Parts]]:
+        """Number of the newest load, and the parts of each table."""
+        lines = read_if_written(self.spark, f"{self.root}/parts", _PARTS)
+        if lines is None:
+            return 0, {}
+        newest = lines.groupBy("table_name").agg(F.max("load").alias("load"))
+        rows = lines.join(newest, ["table_name", "load"]).orderBy("part", "folder").collect()  # a few for each table
+        tables: dict[str, Parts] = {r.table_name: {} for r in rows}
+        for r in rows:
+            if r.folder is not None:
+                tables[r.table_name][r.part] = (*tables[r.table_name].get(r.part, ()), r.folder)
+        return max(r.load for r in rows), tables
+
+    def _folders(self) -> dict[str, Parts]:
+        """The parts of each table; inside a transaction, as its writes will leave them."""
+        return self._listed()[1] if self._pending is None else self._pending
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -109,48 +111,79 @@ class TableStore:
         if self._pending is not None:
             yield
             return
-        base = (children(self.spark, f"{self.root}/manifests") or [""])[-1]
-        self._pending = self._folders()
+        base, before = self._listed()
+        self._pending = dict(before)
         try:
             yield
-            self._commit(base, self._pending)
+            changed = {table: parts for table, parts in self._pending.items() if parts is not before.get(table)}
+            lines = [
+                (base + 1, table, part, folder)
+                for table, parts in changed.items()
+                for part, folders in (parts or {None: (None,)}).items()
+                for folder in folders
+            ]
+            if self._listed()[0] != base:
+                raise RuntimeError(f"another load has changed the tables under {self.root}; nothing was changed")
+            if lines:
+                self.spark.createDataFrame(lines, _PARTS).coalesce(1).write.mode("append").parquet(f"{self.root}/parts")
         finally:
             self._pending = None
 
     # ---------------------------------------------------------------- tables
+    def _plain(self, table: str) -> Parts:
+        """A table written as a plain folder, as one part; nothing if there is none."""
+        folder = f"{self.root}/{table}"
+        return {_WHOLE: (folder,)} if read_if_written(self.spark, folder, self.schema(table)) else {}
+
+    def _parts(self, table: str) -> Parts:
+        listed = self._folders().get(table)
+        return self._plain(table) if listed is None else listed
+
     def exists(self, table: str) -> bool:
         """Whether the table was written, by a load or as a plain folder."""
-        return table in self._folders() or bool(children(self.spark, f"{self.root}/{table}"))
-
-    def read(self, table: str) -> DataFrame:
-        """The stored table with its declared columns; an empty frame when it was never written."""
-        schema = self.schema(table)
-        parts = self._folders().get(table)
-        if parts is None and self.exists(table):
-            parts = {"": f"{self.root}/{table}"}
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts.values()).select(*schema.fieldNames())
-
-    def _conform(self, table: str, df: DataFrame) -> DataFrame:
-        schema = self.schema(table)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def _write(self, table: str, df: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder; returns the folder of each season, or of the whole."""
+        return table in self._folders() or bool(self._plain(table))
+
+    def read(self, table: str, seasons: Iterable[int] | None = None) -> DataFrame:
+        """The stored table with its declared columns; empty when it was never written.
+
+        With ``seasons`` the folders of other seasons are left out.
+        """
+        return self.read_parts(table, _split(self._parts(table), seasons)[0])
+
+    def read_parts(self, table: str, parts: Parts) -> DataFrame:
+        """The rows that `write` has stored in the given folders."""
+        folders = [folder for found in parts.values() for folder in found]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema(table))
+        return self.spark.read.schema(self.schema(table)).parquet(*folders)
+
+    def write(self, table: str, df: DataFrame) -> Parts:
+        """Store rows in a new folder, without making them part of the table yet (see `put`)."""
+        schema, season = TABLES[table]
+        part = F.col("part") if "part" in df.columns else F.col(season) if season else F.lit(_WHOLE)
+        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+        rows = df.select(*columns, F.coalesce(part.cast("string"), F.lit("none")).alias("part"))
         folder = f"{self.root}/loads/{table}-{uuid.uuid4().hex}"
-        part = TABLES[table][1]
-        rows = self._conform(table, df)
-        if not part:
-            rows.write.parquet(folder)
-            return {"": folder}
-        rows.withColumn("part", F.col(part)).write.partitionBy("part").parquet(folder)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in children(self.spark, folder) if "=" in name}
+        # few files for small seasons, several for large ones
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        written = self.spark.read.schema("part string").parquet(folder).distinct().collect()
+        return {r.part: (f"{folder}/part={r.part}",) for r in written}
+
+    def put(self, table: str, parts: Parts) -> None:
+        """Make written folders the whole content of the table."""
+        with self.transaction():
+            self._pending = {**self._pending, table: parts}
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (declared column names and types kept)."""
+        self.put(table, self.write(table, df))
+
+    def append(self, table: str, new_rows: DataFrame) -> int:
+        """Add rows beside what is stored; returns their number."""
         with self.transaction():
-            self._pending = {**self._pending, table: self._write(table, df)}
+            before, added = self._parts(table), self.write(table, new_rows)
+            self.put(table, {p: (*before.get(p, ()), *added.get(p, ())) for p in {**before, **added}})
+            return self.read_parts(table, added).count()
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage."""
@@ -158,31 +191,35 @@ class TableStore:
         return df.checkpoint(eager=True)
 
     def replace_where(
-        self,
-        table: str,
-        drop: Column | DataFrame,
-        new_rows: DataFrame,
-        season: int | list[int] | None = None,
+        self, table: str, drop: Column | DataFrame, new_rows: DataFrame, season: int | Iterable[int] | None = None
     ) -> tuple[int, int]:
         """Delete the stored rows matched by ``drop`` and add ``new_rows``; returns (inserted, deleted).
 
         ``drop`` is a predicate on stored rows or a frame of keys to anti-join.
-        When the table has a folder per season and ``season`` (one or several)
-        is given, the other seasons' folders stay as they are.
+        With ``season`` (one or several) the other seasons are neither read nor
+        written.
         """
-        part = TABLES[table][1]
-        seasons = None if season is None else ([season] if isinstance(season, int) else sorted(set(season)))
         with self.transaction():
-            folders = self._pending.get(table)
-            scoped, others = self.read(table), {}
-            if part and seasons is not None and folders is not None:
-                scoped = scoped.filter(F.col(part).isin(seasons))
-                others = {name: path for name, path in folders.items() if name not in map(str, seasons)}
+            touched, others = _split(self._parts(table), [season] if isinstance(season, int) else season)
+            stored = self.read_parts(table, touched)
+            if touched and TABLES[table][1] is None and _WHOLE not in touched:  # the season is known from the folder only
+                stored = stored.withColumn("part", F.regexp_extract("_metadata.file_path", "/part=([^/]+)/", 1))
             if isinstance(drop, DataFrame):
-                keep = scoped.join(drop, drop.columns, "left_anti")
+                kept = stored.join(drop, drop.columns, "left_anti")
             else:
-                keep = scoped.filter(~F.coalesce(drop, F.lit(False)))
-            new = self._conform(table, new_rows)
-            written = self._write(table, self._conform(table, keep).unionByName(new))
-            self._pending = {**self._pending, table: {**others, **written}}
-            return new.count(), scoped.count() - keep.count()
+                kept = stored.filter(~F.coalesce(drop, F.lit(False)))
+            added, left = self.write(table, new_rows), self.write(table, kept) if touched else {}
+            both = {p: (*left.get(p, ()), *added.get(p, ())) for p in {**left, **added}}
+            for part, folders in others.items():
+                both[part] = (*folders, *both.get(part, ()))
+            self.put(table, both)
+            deleted = stored.count() - self.read_parts(table, left).count()
+            return self.read_parts(table, added).count(), deleted
+
+
+def _split(parts: Parts, seasons: Iterable[int] | None) -> tuple[Parts, Parts]:
+    """Parts that can hold rows of the seasons, and the others."""
+    if seasons is None or _WHOLE in parts:
+        return parts, {}
+    names = {str(s) for s in seasons}
+    return {p: f for p, f in parts.items() if p in names}, {p: f for p, f in parts.items() if p not in names}

@@ -244,6 +244,11 @@ CURRENT_STANDINGS = _struct(
     *[(c, IntegerType()) for c in COUNTERS],
 )
 
+# Fetches whose rows a stream has applied to the stored tables.
+APPLIED_FETCHES = _struct(
+    ("league_id", IntegerType()), ("season", IntegerType()), ("fetch_id", LongType()), ("fetched_at", TimestampType())
+)
+
 MARKET_VALUE = _struct(
     ("team_id", IntegerType()),
     ("season", IntegerType()),

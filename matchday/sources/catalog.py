@@ -23,9 +23,9 @@ def league_types(directory: DataFrame) -> DataFrame:
 def _fold(name: Column) -> Column:
     """A name without white space around it and regardless of case.
 
-    Upper case comes first, as some letters have the same upper case only ('ß' and 'SS').
+    Upper case, as some letters are the same in that only ('ß' and 'SS').
     """
-    return F.lower(F.upper(F.regexp_replace(name, _OUTER_SPACE, "")))
+    return F.upper(F.regexp_replace(name, _OUTER_SPACE, ""))
 
 
 def league_catalog(directory: DataFrame, country: str) -> DataFrame:

@@ -6,13 +6,15 @@ addresses, cards and phone numbers of the right form always count; IBANs and
 credentials count from LEAST_SCORE.
 
 Every pattern takes its runs possessively and starts them at their first
-character, so long runs and very long texts cost linear time and no stack. A
+character, and places are running sums of lengths, so long runs, very long texts
+and many spans cost time in about the measure of their length, and no stack. A
 null text has no spans. Spans of different kinds may overlap; masking merges
 them under the first one's name.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -96,41 +98,76 @@ CONTEXT_REACH = 24
 LEAST_SCORE = 0.5
 
 
-def _spans(text: Column, kind: Kind) -> Column:
-    """Spans of one kind: start and end (code points, end exclusive), order, kind and score."""
-    order = KINDS.index(kind)
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.split(text, kind.pattern, -1)
-
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["found"])
-        before = F.substr(text, F.greatest(start - CONTEXT_REACH, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_REACH)))
-        score = kind.score + F.when(F.lower(before).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+def _let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once, however often the result names it."""
+    return F.element_at(F.transform(F.array(value), result), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it; every round doubles how far back that reaches."""
+
+    def reach(done: Column, distance: Column) -> Column:
+        def with_earlier(value: Column, i: Column) -> Column:
+            return F.when(i < distance, value).otherwise(combine(value, F.get(done, i - distance)))
+
+        return F.transform(done, with_earlier)
+
+    distances = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda d: d < F.size(values))
+    return F.aggregate(distances, values, reach)
+
+
+def _place(kind: Kind, rows: Column) -> Column:
+    """Spans of one kind from its matches, each with the `gap` before it and its `end`."""
+
+    def place(row: Column, i: Column) -> Column:
+        # context comes from the gap and the match before it, never from the whole text
+        near = F.concat(F.when(i > 0, F.get(rows, i - 1)["found"]).otherwise(F.lit("")), row["gap"])
+        context = F.lower(F.right(near, F.lit(CONTEXT_REACH))).rlike(kind.context)
+        score = kind.score + F.when(context, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"),
+            (row["end"] - F.length(row["found"])).alias("start"),
+            F.lit(KINDS.index(kind)).alias("order"),
+            row["end"].alias("end"),
+            F.lit(kind.name).alias("kind"),
             F.least(score, F.lit(1.0)).alias("score"),
         )
-        counts = kind.test(pair["found"]) & (F.lit(kind.always) | (score >= LEAST_SCORE))
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return F.when(kind.test(row["found"]) & (F.lit(kind.always) | (score >= LEAST_SCORE)), span)
+
+    return F.array_compact(F.transform(rows, place))
 
+
+def _spans(text: Column, kind: Kind) -> Column:
+    """Spans of one kind: start and end (code points, end exclusive), order, kind and score."""
+    gaps = F.split(text, kind.pattern, -1)
     pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(matches)),
-        matches,
-        lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")),
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+        gaps,  # one more than matches
+        lambda found, gap: F.struct(found.alias("found"), gap.alias("gap")),
     )
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done["spans"])
+
+    def with_ends(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["found"]))
+        return F.zip_with(
+            pairs,
+            _let(lengths, lambda own: _running(own, operator.add)),
+            lambda p, end: F.struct(p["found"].alias("found"), p["gap"].alias("gap"), end.alias("end")),
+        )
+
+    found = _let(F.filter(pairs, lambda p: p["found"].isNotNull()), with_ends)
     likely = F.contains(text, F.lit(kind.sign)) if kind.sign else F.lit(True)
     if kind.name != "email":
         likely = likely & text.rlike("[0-9]")
-    return F.when(likely, placed).otherwise(none)
+    return F.when(likely, _let(found, lambda rows: _place(kind, rows))).otherwise(F.array())
+
+
+def _all_spans(text: Column) -> Column:
+    known = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(*(_spans(known, kind) for kind in KINDS)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with `spans`, in the order of their start."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("spans", F.array_sort(F.concat(*(_spans(text, kind) for kind in KINDS))))
+    """The documents with `spans`, in the order of their start; repeated documents each have theirs."""
+    return docs.withColumn("spans", _all_spans(F.col("text")))
 
 
 def listed(spans: Column) -> Column:
@@ -138,26 +175,45 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents, with each span of their texts replaced by its kind in angle brackets."""
-    found = find_personal_data(docs.withColumnRenamed("spans", "own_spans") if "spans" in docs.columns else docs)
+# ------------------------------------------------------------------ masking
+#: Code points of the pieces that a text is cut into, so that none of its places is far from a start.
+_PIECE = 4096
 
-    def step(done: Column, span: Column) -> Column:
-        begins = span["start"] >= done["at"]
-        parts = F.array(
-            F.substr("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0))),
-            F.concat(F.lit("<"), span["kind"], F.lit(">")),
-        )
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(begins, F.concat(done["parts"], parts)).otherwise(done["parts"]).alias("parts"),
-        )
 
-    masked = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        step,
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substr("text", done["at"] + 1)),
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from start to end, put together from its pieces."""
+    first, last = F.floor(start / _PIECE).cast("int"), F.floor(end / _PIECE).cast("int")
+    opening = F.substr(F.get(pieces, first), start % _PIECE + 1)
+    closing = F.coalesce(F.substr(F.get(pieces, last), F.lit(1), end % _PIECE), F.lit(""))
+    between = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    return (
+        F.when(start >= end, F.lit(""))
+        .when(first == last, F.substr(F.get(pieces, first), start % _PIECE + 1, end - start))
+        .otherwise(F.concat(opening, between, closing))
     )
-    masked = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")
-    return masked.withColumnRenamed("own_spans", "spans")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with its spans replaced; one that begins inside an earlier one belongs to that."""
+
+    def replace(known: Column) -> Column:
+        pieces, ends = known["pieces"], known["ends"]
+
+        def part(span: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(F.lit(0))
+            mask = F.concat(_cut(pieces, done, span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= done, mask).otherwise(F.lit(""))
+
+        rest = _cut(pieces, F.element_at(ends, -1), known["size"])
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+    ends = _let(F.transform(spans, lambda s: s["end"]), lambda own: _running(own, F.greatest))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return _let(F.struct(pieces.alias("pieces"), ends.alias("ends"), F.length(text).alias("size")), replace)
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """The documents, with each span of their texts replaced by its kind in angle brackets."""
+    text = F.col("text")
+    masked = _let(_all_spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)).otherwise(text))
+    return docs.withColumn("text", masked)

@@ -2,11 +2,16 @@
 
 Every document gets a 64-bit fingerprint of its word shingles; documents whose
 fingerprints differ in few bits are linked, directly or through others. The
-search is a vantage-point tree over the different fingerprints: each level
-splits them by their Hamming distance to one vantage point, and a fingerprint
-is looked for in every leaf that the triangle inequality leaves open, so no
-pair is missed. Leaves are compared in parallel and only links that join
-different groups are kept, however large a group of near copies is.
+search is a vantage-point tree over the different fingerprints. Its root splits
+them by the value of one block of bits: of three blocks, two differing bits
+leave one alike, so there is a tree for each. Below, each level splits by the
+Hamming distance to a vantage point, and a fingerprint is looked for in every
+leaf that the triangle inequality leaves open, so no pair is missed. Leaves are
+compared in parallel and only links that join different groups are kept, however
+large a group of near copies is.
+
+A leaf holds few fingerprints but near ones, so the pairs compared grow with the
+input: levels are added before the blocks of unrelated texts fill up.
 
 Texts without a word (null, empty, white space) share fingerprint zero and are
 linked like any others; texts shorter than a shingle hash all their words.
@@ -33,8 +38,11 @@ SHINGLE_WORDS, SEED = 3, 42
 #: Fingerprints of near-duplicates differ in so many bits at most.
 MOST_BITS = 2
 
-#: Fingerprints that a leaf should hold at most; sets the depth of the tree.
-LEAF_SIZE = 12_000
+#: Unrelated fingerprints that a leaf should hold at most; sets the depth of the trees.
+LEAF_SIZE = 256
+
+#: Rows that are compared in one task, in whole leaves.
+TASK_ROWS = 200_000
 
 #: Fingerprints that vantage points are chosen from.
 SAMPLE = 1024
@@ -111,45 +119,76 @@ def _joined(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = after
 
 
+def _blocks(most_bits: int) -> int:
+    """Blocks of bits of which one is alike in any two near fingerprints."""
+    return max(most_bits + 1, 2)
+
+
+def _depth(size: int, most_bits: int, leaf_size: int) -> int:
+    """Levels of vantage points that keep unrelated fingerprints of a leaf below `leaf_size`."""
+    depth, expected = 1, size / 2 ** (64 // _blocks(most_bits)) / 10  # the densest distances hold a tenth, then a fifth
+    while expected > leaf_size:
+        depth, expected = depth + 1, expected / 5
+    return depth
+
+
+def _near_in_leaf(bits: np.ndarray, home: np.ndarray, most_bits: int) -> np.ndarray:
+    """Links that connect the near pairs of a leaf: those at home there, and those with visitors."""
+    homes, links = bits[home], [np.zeros((0, 2), np.uint64)]
+    rows = max(1, (1 << 20) // max(len(homes), 1))
+    for first in range(0, len(bits), rows):
+        a, b = np.nonzero(np.bitwise_count(bits[first : first + rows, None] ^ homes[None, :]) <= most_bits)
+        ends = np.stack([bits[first + a], homes[b]])
+        ends = ends[:, ends[0] != ends[1]]
+        if ends.size:
+            nodes, place = np.unique(ends, return_inverse=True)
+            label = _joined(len(nodes), *place.reshape(ends.shape))
+            hung = np.flatnonzero(label != np.arange(len(nodes)))
+            links.append(np.stack([nodes[hung], nodes[label[hung]]], 1))
+    return np.concatenate(links)
+
+
 def near_links(different: DataFrame, most_bits: int = MOST_BITS, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Links (a, b) that connect all fingerprints (`bits`, each once) within `most_bits` of each other."""
     size = different.count()
-    depth = 2
-    while size * 0.1 * 0.2 ** (depth - 1) > leaf_size:  # the densest distances hold a tenth, then a fifth
-        depth += 1
+    depth = _depth(size, most_bits, leaf_size)
     sample = different.orderBy(F.xxhash64("bits")).limit(SAMPLE).toPandas().bits.to_numpy(np.int64).view(np.uint64)
     vantage = choose_vantage_points(sample, depth) if len(sample) else [0] * depth
+    looks = open_leaves(depth, most_bits)
 
     def distance(point: int) -> Column:
         return F.bit_count(F.col("bits").bitwiseXOR(F.lit(point))).cast("long")
 
-    leaf = sum((distance(v) * 128**k for k, v in enumerate(vantage)), F.lit(0))
-    looks = F.explode(F.array(*(F.lit(n).cast("long") for n in open_leaves(depth, most_bits))))
-    visits = different.select("bits", leaf.alias("own"), looks.alias("step")).select(
-        (F.col("own") + F.col("step")).alias("leaf"), "bits", (F.col("step") == 0).alias("home")
+    width = -(-64 // _blocks(most_bits))
+    blocks = [
+        F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("bits", k * width).bitwiseAND((1 << width) - 1).alias("value"))
+        for k in range(_blocks(most_bits))
+    ]
+    own = sum((distance(v) * 128**k for k, v in enumerate(vantage)), F.lit(0))
+    visits = (
+        different.select("bits", own.alias("own"), F.inline(F.array(*blocks)))
+        .select("*", F.explode(F.array(*(F.lit(n).cast("long") for n in looks))).alias("step"))
+        .select(F.xxhash64("block", "value", F.col("own") + F.col("step")).alias("leaf"), "bits", (F.col("step") == 0).alias("home"))
     )
+    tasks = size * len(blocks) * len(looks) // TASK_ROWS + 1
 
     def compare(table: pa.Table) -> pa.Table:
-        bits = table.column("bits").to_numpy().view(np.uint64)
-        home = table.column("home").to_numpy()
-        homes = bits[home]
-        every = np.concatenate([homes, bits[~home]])
+        """Compares the fingerprints of each leaf dealt to a task; most leaves hold a single one."""
+        leaf = table.column("leaf").to_numpy()
+        order = np.argsort(leaf, kind="stable")
+        leaf, bits = leaf[order], table.column("bits").to_numpy().view(np.uint64)[order]
+        home = table.column("home").to_numpy()[order]
+        starts = np.flatnonzero(np.concatenate(([True], leaf[1:] != leaf[:-1])))
+        sizes, at_home = np.diff(np.append(starts, len(leaf))), np.add.reduceat(home.astype(np.int64), starts)
         links = [np.zeros((0, 2), np.uint64)]
-        rows = max(1, (1 << 20) // max(len(homes), 1))
-        for first in range(0, len(every) if len(homes) else 0, rows):
-            near = np.bitwise_count(every[first : first + rows, None] ^ homes[None, :]) <= most_bits
-            a, b = np.nonzero(near)
-            a += first
-            a, b = a[a != b], b[a != b]
-            if len(a):
-                nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-                label = _joined(len(nodes), place[: len(a)], place[len(a) :])
-                hung = np.flatnonzero(label != np.arange(len(nodes)))
-                links.append(np.stack([every[nodes[hung]], every[nodes[label[hung]]]], 1))
+        for k in np.flatnonzero((sizes > 1) & (at_home > 0)):
+            rows = slice(starts[k], starts[k] + sizes[k])
+            links.append(_near_in_leaf(bits[rows], home[rows], most_bits))
         found = np.concatenate(links).view(np.int64)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return visits.groupBy("leaf").applyInArrow(compare, "a bigint, b bigint")
+    dealt = visits.groupBy(F.pmod("leaf", F.lit(tasks)).alias("task"))
+    return dealt.applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

@@ -41,9 +41,10 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     shared = texts.agg(F.min("own").alias("first"), F.max("own").alias("last")).filter("first < last").checkpoint()
     if shared.isEmpty():
         return docs.withColumn("doc_id", F.coalesce("doc_id", own))
-    keeps = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == own))
-    marked = docs.join(shared.drop("last"), "doc_id", "left")
-    return marked.withColumn("doc_id", F.when(keeps, F.col("doc_id")).otherwise(own)).select(docs.columns)
+    # the columns stay in a struct, as they can have any names
+    rows = docs.select("doc_id", own.alias("own"), F.struct("*").alias("row")).join(shared.drop("last"), "doc_id", "left")
+    keeps = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == F.col("own")))
+    return rows.select(F.col("row").withField("doc_id", F.when(keeps, F.col("doc_id")).otherwise(F.col("own"))).alias("row")).select("row.*")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -195,12 +195,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     """doc_id, fingerprint (16 hex digits) and component_id (least linked doc_id) of every document."""
     # checkpoints: texts are read once; the different fingerprints are counted, sampled and searched
     marked = fingerprints(docs, shingle_words).checkpoint()
-    different = marked.select("bits").distinct().checkpoint()
-    groups = connected_components(near_links(different, most_bits))
-    grouped = marked.join(groups, marked.bits == groups.node, "left").select(
-        "doc_id", "bits", F.coalesce("component", "bits").alias("component")
+    different = marked.groupBy("bits").agg(F.min("doc_id").alias("least")).checkpoint()
+    groups = connected_components(near_links(different.select("bits"), most_bits))
+    # groups are settled among the different fingerprints, so documents are joined only once
+    grouped = different.join(groups, different.bits == groups.node, "left").select(
+        "bits", "least", F.coalesce("component", "bits").alias("component")
     )
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "component").select(
+    first = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = grouped.join(first, "component").select("bits", "component_id")
+    return marked.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from matchday.operators import fixtures as FX
+from matchday.operators import forecast as FC
 from matchday.operators import history as HS
 from matchday.operators import planning as PN
 from matchday.operators import quality as Q
@@ -419,6 +420,11 @@ def next_round_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.next_round_fixtures(_results_view(spark, data_dir, state, m), upcoming)
 
 
+def match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return FC.match_forecast(_state(spark, data_dir))
+
+
 def upcoming_fixtures_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return PN.upcoming_fixtures_preview(*_state_and_matches(spark, data_dir))
 

@@ -186,38 +186,37 @@ def venue_table(matches: DataFrame, venue: str = "home", seasons: object = "all"
 
 
 # ------------------------------------------------------------------ tables after every round
-def snapshot_rounds(matches: DataFrame) -> DataFrame:
-    """Per league-season, R: the last round before the first round number without a played match."""
-    rounds = matches.filter(F.col("round") >= 1).select(*LS, "round").distinct()
-    rn = F.row_number().over(Window.partitionBy(*LS).orderBy("round"))
-    contiguous = rounds.withColumn("rn", rn).filter(F.col("round") == F.col("rn"))
-    return contiguous.groupBy(*LS).agg(F.max("round").alias("last_round"))
-
-
 def _running_grid(matches: DataFrame, venue_split: bool) -> DataFrame:
-    """Running counters of every team after every snapshot round (dense team x round grid)."""
-    side_keys = ["venue"] if venue_split else []
-    tm = team_matches(matches).filter(F.col("round") >= 1)
+    """Running counters of every team after every snapshot round (dense team x round grid).
+
+    Snapshots end before the first round number without a played match. Matches
+    are dealt by league-season once; the windows and sums below need no other
+    shuffle, as each is keyed by the league-season and more.
+    """
+    keys = [*LS, "venue", "team_id"] if venue_split else [*LS, "team_id"]
+    tm = team_matches(matches.filter(F.col("round") >= 1).repartition(*LS))
     if venue_split:
         tm = tm.withColumn("venue", F.when(F.col("is_home"), F.lit("home")).otherwise(F.lit("away")))
-    last = snapshot_rounds(matches)
-    tm = tm.join(last, LS).filter(F.col("round") <= F.col("last_round"))
-    per_round = tm.groupBy(*LS, *side_keys, "team_id", "round").agg(
-        *_counter_aggs(), F.max(F.struct("kickoff", "fixture_id", "team_name")).alias("name_key")
+    # a round's number equals its rank as long as none is missing before it
+    tm = tm.withColumn("rank", F.dense_rank().over(Window.partitionBy(*LS).orderBy("round")))
+    last = F.max(F.when(F.col("round") == F.col("rank"), F.col("round"))).over(Window.partitionBy(*LS))
+    per_round = (
+        tm.withColumn("last_round", last)
+        .filter(F.col("round") <= F.col("last_round"))
+        .groupBy(*keys, "round", "last_round")
+        .agg(*_counter_aggs(), F.max(F.struct("kickoff", "fixture_id", "team_name")).alias("name_key"))
     )
-    first = per_round.groupBy(*LS, *side_keys, "team_id").agg(F.min("round").alias("first_round"))
-    grid = first.join(last, LS).select(
-        *LS, *side_keys, "team_id", F.explode(F.sequence("first_round", "last_round")).alias("round")
-    )
-    dense = grid.join(per_round, LS + side_keys + ["team_id", "round"], "left")
-    running = Window.partitionBy(*LS, *side_keys, "team_id").orderBy("round").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cols = [F.coalesce(F.sum(c).over(running), F.lit(0)).cast("int").alias(c) for c in ["mp", "w", "d", "l", "gf", "ga"]]
-    out = dense.select(
-        *LS, *side_keys, "team_id", "round", *cols, F.max("name_key").over(running)["team_name"].alias("team_name")
+    by_round = Window.partitionBy(*keys).orderBy("round")
+    running = by_round.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a team's totals hold until the round before its next match
+    until = F.coalesce(F.lead("round").over(by_round) - 1, F.col("last_round"))
+    totals = per_round.select(
+        *keys,
+        F.sequence("round", until).alias("rounds"),
+        *(F.sum(c).over(running).cast("int").alias(c) for c in ["mp", "w", "d", "l", "gf", "ga"]),
+        F.max("name_key").over(running)["team_name"].alias("team_name"),
     )
-    return _with_points(out)
+    return _with_points(totals.withColumn("round", F.explode("rounds")).drop("rounds"))
 
 
 def standings_by_round(matches: DataFrame) -> DataFrame:

@@ -157,12 +157,16 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
-    def write(self, table: str, df: DataFrame) -> Parts:
-        """Store rows in a new folder, without making them part of the table yet (see `put`)."""
+    def _conform(self, table: str, df: DataFrame) -> DataFrame:
+        """The declared columns with their types, and the part that each row belongs to."""
         schema, season = TABLES[table]
         part = F.col("part") if "part" in df.columns else F.col(season) if season else F.lit(_WHOLE)
         columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-        rows = df.select(*columns, F.coalesce(part.cast("string"), F.lit("none")).alias("part"))
+        return df.select(*columns, F.coalesce(part.cast("string"), F.lit("none")).alias("part"))
+
+    def write(self, table: str, df: DataFrame) -> Parts:
+        """Store rows in a new folder, without making them part of the table yet (see `put`)."""
+        rows = self._conform(table, df)
         folder = f"{self.root}/loads/{table}-{uuid.uuid4().hex}"
         # few files for small seasons, several for large ones
         rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
@@ -208,13 +212,10 @@ class TableStore:
                 kept = stored.join(drop, drop.columns, "left_anti")
             else:
                 kept = stored.filter(~F.coalesce(drop, F.lit(False)))
-            added, left = self.write(table, new_rows), self.write(table, kept) if touched else {}
-            both = {p: (*left.get(p, ()), *added.get(p, ())) for p in {**left, **added}}
-            for part, folders in others.items():
-                both[part] = (*folders, *both.get(part, ()))
-            self.put(table, both)
-            deleted = stored.count() - self.read_parts(table, left).count()
-            return self.read_parts(table, added).count(), deleted
+            written = self.write(table, self._conform(table, kept).unionByName(self._conform(table, new_rows)))
+            self.put(table, {p: (*others.get(p, ()), *written.get(p, ())) for p in {**others, **written}})
+            left = kept.count()
+            return self.read_parts(table, written).count() - left, stored.count() - left
 
 
 def _split(parts: Parts, seasons: Iterable[int] | None) -> tuple[Parts, Parts]:

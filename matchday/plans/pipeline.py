@@ -10,6 +10,7 @@ current standings of the leagues they touched.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from matchday.operators import streaks as SK
 from matchday.operators import teams as TM
 from matchday.operators import warehouse as WH
 from matchday.plans.store import Parts, TableStore, ensure_checkpoint_dir
+from matchday.plans.together import at_once
 from matchday.sources import sheets as SH
 
 POLICIES = ("restate", "freeze")
@@ -54,9 +56,9 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Every table a full rebuild writes, over the given feed rows and sheets.
 
-    Later tables are built from earlier ones. `keep` stores a table as soon as it
-    is defined and returns what was stored, so that nothing is computed twice;
-    with `persist` and without `keep` tables are checkpointed.
+    Facts are built from the tables before them. `keep` stores a table and returns
+    what was stored, so that nothing is computed twice; it is called for several
+    tables at once. With `persist` and without `keep` tables are checkpointed.
     """
     SK._check_mode(streak_mode)
     state = FX.current_state(feed)
@@ -67,36 +69,40 @@ def build_tables(
     matches = FX.played_matches(state)
     if persist:
         matches = matches.checkpoint()
-    tables: dict[str, DataFrame] = {}
 
-    def add(name: str, table: DataFrame) -> DataFrame:
-        tables[name] = keep(name, table) if keep else table
-        return tables[name]
+    def kept(**tables: DataFrame) -> dict[str, DataFrame]:
+        return at_once(spark, {name: partial(keep, name, table) for name, table in tables.items()}) if keep else tables
 
     part = F.col("season").cast("string").alias("part")
-    fixtures = add("fixtures", FX.fixtures_table(state))
-    results = add("results", FX.results_table(state, [part]))
-    overall = add("standings", ST.standings_by_round(matches))
-    venue = ST.venue_standings_by_round(matches)
-    if persist:
-        venue = venue.checkpoint()
-    home = add("standings_home", venue.filter("venue = 'home'").drop("venue"))
-    away = add("standings_away", venue.filter("venue = 'away'").drop("venue"))
+    fixtures, results = FX.fixtures_table(state), FX.results_table(state, [part])
     if streak_mode == "played":
         prematch = SK.prematch_streaks_played(matches)
     else:
         prematch = SK.prematch_streaks_schedule(fixtures, results)
-    streaks = add("streaks", SK.fixture_streaks(prematch, [part]))
-    add("dim_fixtures", WH.dim_fixtures(fixtures, [F.col("league_season").cast("string").alias("part")]))
     directory = TM.team_directory(matches)
-    add("dim_team", SH.dim_team(directory, sheets))
-    add("dim_league_season", SH.dim_league_season(sheets))
-    add("dim_standings_type", WH.dim_standings_type(spark))
-    add("fact_results", WH.fact_results(matches, streaks))
-    by_venue = [table.withColumn("venue", F.lit(name)) for name, table in (("home", home), ("away", away))]
-    facts = add("fact_standings", WH.fact_standings(overall, by_venue[0].unionByName(by_venue[1])))
-    add("current_standings", WH.current_standings(facts, WH.current_round(matches), directory))
-    return tables
+    venue = ST.venue_standings_by_round(matches)
+    if persist:
+        venue = venue.checkpoint()
+    tables = kept(
+        fixtures=fixtures,
+        results=results,
+        standings=ST.standings_by_round(matches),
+        standings_home=venue.filter("venue = 'home'").drop("venue"),
+        standings_away=venue.filter("venue = 'away'").drop("venue"),
+        streaks=SK.fixture_streaks(prematch, [part]),
+        dim_fixtures=WH.dim_fixtures(fixtures, [F.col("league_season").cast("string").alias("part")]),
+        dim_team=SH.dim_team(directory, sheets),
+        dim_league_season=SH.dim_league_season(sheets),
+        dim_standings_type=WH.dim_standings_type(spark),
+    )
+    home, away = (tables[f"standings_{name}"].withColumn("venue", F.lit(name)) for name in ("home", "away"))
+    tables |= kept(
+        fact_results=WH.fact_results(matches, tables["streaks"]),
+        fact_standings=WH.fact_standings(tables["standings"], home.unionByName(away)),
+    )
+    return tables | kept(
+        current_standings=WH.current_standings(tables["fact_standings"], WH.current_round(matches), directory)
+    )
 
 
 class KeyGateError(RuntimeError):
@@ -142,7 +148,8 @@ def full_rebuild(
     with store.transaction():
         for name, parts in written.items():
             store.put(name, parts)
-    return spark.createDataFrame([(name, tables[name].count()) for name in REBUILD_TABLES], _COUNTS)
+    counts = at_once(spark, {name: tables[name].count for name in REBUILD_TABLES})
+    return spark.createDataFrame(list(counts.items()), _COUNTS)
 
 
 # ------------------------------------------------------------------ current standings
@@ -253,14 +260,14 @@ def merge_league_seasons(
     fx_keys = keys.select("league_id", F.col("season").alias("league_season"))
     old_ids = store.read("fixtures", seasons).join(fx_keys, ["league_id", "league_season"], "left_semi").select("fixture_id")
     ids = store.materialize(old_ids.unionByName(new["fixtures"].select("fixture_id")).distinct())
-    report = []
+    steps: dict[str, Callable[[], tuple[int, int]]] = {}
 
     def replace(table: str, drop: DataFrame, rows: DataFrame) -> None:
-        report.append((table, *store.replace_where(table, drop, rows, seasons)))
+        steps[table] = partial(store.replace_where, table, drop, rows, seasons)
 
     def add_unseen(table: str, key: list[str]) -> None:
         unseen = new[table].join(store.read(table, seasons).select(*key), key, "left_anti")
-        report.append((table, store.append(table, unseen), 0))
+        steps[table] = lambda: (store.append(table, unseen), 0)
 
     with store.transaction():
         replace("fixtures", fx_keys, new["fixtures"])
@@ -279,18 +286,22 @@ def merge_league_seasons(
             replace("streaks", new["streaks"].select("fixture_id"), new["streaks"])
             add_unseen("fact_standings", ["league_id", "season", "standings_type_id", "round", "team_id"])
         if not store.exists("dim_league_season"):
-            store.overwrite("dim_league_season", new["dim_league_season"])
-            report.append(("dim_league_season", new["dim_league_season"].count(), 0))
+            steps["dim_league_season"] = lambda: (store.append("dim_league_season", new["dim_league_season"]), 0)
         elif policy == "restate":
             replace("dim_league_season", keys, new["dim_league_season"].join(keys, own, "left_semi"))
+        report = at_once(spark, steps)
         if not store.exists("dim_standings_type"):
             store.overwrite("dim_standings_type", new["dim_standings_type"])
         # Team names are global (latest kickoff anywhere), so the dimension is recomputed from the store.
         names = store.materialize(TM.team_directory(_stored_matches(store)))
-        report.append(("dim_team", *store.replace_where("dim_team", F.lit(True), SH.dim_team(names, sheets))))
-        _, inserted, deleted = _refresh_current_standings(store, leagues, names)
-        report.append(("current_standings", inserted, deleted))
-    return spark.createDataFrame(report, _LOAD)
+        report |= at_once(
+            spark,
+            {
+                "dim_team": lambda: store.replace_where("dim_team", F.lit(True), SH.dim_team(names, sheets)),
+                "current_standings": lambda: _refresh_current_standings(store, leagues, names)[1:],
+            },
+        )
+    return spark.createDataFrame([(table, *counts) for table, counts in report.items()], _LOAD)
 
 
 # ------------------------------------------------------------------ generic loads

@@ -107,7 +107,10 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """All writes inside take effect together at the end, or not at all."""
+        """All writes inside take effect together at the end, or not at all.
+
+        Different tables may be written at the same time, from threads.
+        """
         if self._pending is not None:
             yield
             return
@@ -176,7 +179,7 @@ class TableStore:
     def put(self, table: str, parts: Parts) -> None:
         """Make written folders the whole content of the table."""
         with self.transaction():
-            self._pending = {**self._pending, table: parts}
+            self._pending[table] = parts
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (declared column names and types kept)."""

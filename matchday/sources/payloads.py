@@ -1,9 +1,10 @@
 """Landed fixture payload files (JSON envelopes) and their flat CSV form.
 
-A payload file holds one fetch's envelope ``{get, parameters, errors, results,
-paging, response[]}``. Files are laid out as ``league=<id>/season=<year>/
-fetch_id=<id>/`` under a landing folder, so a league-season selection prunes
-whole directories before any file is opened.
+A payload file holds envelopes ``{get, parameters, errors, results, paging,
+response[]}``, one fetch a line. Their league, season and fetch id stand in the
+envelope or in the names of the folders above the file, as in ``league=<id>/
+season=<year>/fetch_id=<id>/``; a selection of league-seasons then skips whole
+folders before any file is opened. Both forms may be compressed.
 """
 
 from __future__ import annotations
@@ -74,12 +75,13 @@ def read_fixture_payloads(
 
 
 def write_flat_csv(flat: DataFrame, path: str) -> None:
-    """Land flat payload rows as UTF-8 CSV with a header of the dotted feed names."""
+    """Land flat payload rows as gzipped UTF-8 CSV with a header of the dotted feed names."""
     dotted = flat.select(
         *[F.col(flat_name).alias(FLAT_FIELDS.get(flat_name, flat_name)) for flat_name in PAYLOAD_FLAT.fieldNames()]
     )
     (
         dotted.write.mode("overwrite")
+        .option("compression", "gzip")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")

@@ -147,3 +147,9 @@ def test_stale_snapshot_never_wins(spark):
     feed = spark.createDataFrame(newer + stale + newer[:1], FIXTURE_FEED)
     st = FX.latest_fixture_state(feed).filter(F.col("fixture_id") == 1).first()
     assert (st.goals_home, st.goals_away, st.n_fetches) == (0, 1, 2)
+
+
+def test_feed_rows_are_sorted_only_after_they_are_dealt(spark):
+    feed = spark.createDataFrame(feed_rows(GAMES), FIXTURE_FEED)
+    plan = FX.current_state(feed)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(fixture_id" in plan and "Sort" not in plan.split("Exchange")[-1]

@@ -153,3 +153,8 @@ def test_feed_rows_are_sorted_only_after_they_are_dealt(spark):
     feed = spark.createDataFrame(feed_rows(GAMES), FIXTURE_FEED)
     plan = FX.current_state(feed)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(fixture_id" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
+def test_tables_by_round_keep_their_partitions(matches):
+    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert ST.venue_standings_by_round(matches).rdd.getNumPartitions() == partitions > 1

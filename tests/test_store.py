@@ -61,3 +61,16 @@ def test_appending_twice_keeps_the_first_batch(spark, root):
     first = jobs.append_rows(spark, folder, root).count()
     both = jobs.append_rows(spark, folder, root).groupBy("load_seq").count().collect()
     assert {r.load_seq: r["count"] for r in both} == {1: first, 2: first}
+
+
+def test_ids_are_taken_after_the_rows_are_dealt(spark, root):
+    store = TableStore(spark, root)
+    fields = [F.lit(7).cast(f.dataType).alias(f.name) for f in store.schema("fact_results") if f.name != "id"]
+    facts = spark.range(2000).select(F.sha2(F.lit("7"), 256).alias("id"), *fields)
+    facts = facts.withColumn("fixture_id", F.monotonically_increasing_id()).withColumn("id", F.sha2(F.col("fixture_id").cast("string"), 256))
+    store.overwrite("fact_results", facts)
+    stored = store.read("fact_results")
+    assert stored.columns == store.schema("fact_results").fieldNames()
+    assert stored.exceptAll(facts.select(*stored.columns)).count() == 0 and stored.count() == 2000
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles())
+    assert size < 2000 * 50  # an id has 64 letters, of 4 bits each

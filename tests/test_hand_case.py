@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from matchday.functions import dealing
 from matchday.operators import fixtures as FX
 from matchday.operators import reports as RP
 from matchday.operators import standings as ST
@@ -158,3 +159,9 @@ def test_feed_rows_are_sorted_only_after_they_are_dealt(spark):
 def test_tables_by_round_keep_their_partitions(matches):
     partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     assert ST.venue_standings_by_round(matches).rdd.getNumPartitions() == partitions > 1
+
+
+def test_more_rows_are_dealt_to_more_partitions(spark, matches, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", 1)
+    feed = spark.createDataFrame(feed_rows(GAMES) * 4, FIXTURE_FEED)
+    assert FX.current_state(feed).rdd.getNumPartitions() == feed.count() > 8

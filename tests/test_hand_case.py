@@ -165,3 +165,9 @@ def test_more_rows_are_dealt_to_more_partitions(spark, matches, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", 1)
     feed = spark.createDataFrame(feed_rows(GAMES) * 4, FIXTURE_FEED)
     assert FX.current_state(feed).rdd.getNumPartitions() == feed.count() > 8
+
+
+def test_tables_by_round_stay_where_their_matches_were_dealt(spark, matches, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", 1)
+    many = matches.union(matches).union(matches)
+    assert ST.standings_by_round(many).rdd.getNumPartitions() == many.count() > 8

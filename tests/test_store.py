@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday import jobs
-from matchday.plans.store import TableStore
+from matchday.plans.store import TableStore, stored_once
 from tests.conftest import data_dir
 
 
@@ -74,3 +74,12 @@ def test_ids_are_taken_after_the_rows_are_dealt(spark, root):
     assert stored.exceptAll(facts.select(*stored.columns)).count() == 0 and stored.count() == 2000
     size = sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles())
     assert size < 2000 * 50  # an id has 64 letters, of 4 bits each
+
+
+def test_rows_are_kept_compressed(spark):
+    rows = spark.range(20_000).select("id", F.lit("Regular Season - 7").alias("round_label"), F.lit(None).cast("int").alias("goals"))
+    kept = stored_once(rows)
+    assert kept.schema.simpleString() == rows.schema.simpleString()
+    assert kept.count() == 20_000 and kept.exceptAll(rows).count() == 0
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in kept.inputFiles())
+    assert size < 20_000 * 10  # a row takes 56 bytes in memory

@@ -171,3 +171,9 @@ def test_tables_by_round_stay_where_their_matches_were_dealt(spark, matches, mon
     monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", 1)
     many = matches.union(matches).union(matches)
     assert ST.standings_by_round(many).rdd.getNumPartitions() == many.count() > 8
+
+
+def test_dealt_rows_are_not_joined_into_few_partitions(spark, monkeypatch):
+    feed = spark.createDataFrame(feed_rows(GAMES) * 4, FIXTURE_FEED)
+    monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", feed.count() // 2)
+    assert FX.current_state(feed).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 2

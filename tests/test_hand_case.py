@@ -13,6 +13,7 @@ from matchday.operators import fixtures as FX
 from matchday.operators import reports as RP
 from matchday.operators import standings as ST
 from matchday.operators import streaks as SK
+from matchday.plans.store import stored_once
 from matchday.schemas import FIXTURE_FEED
 
 A, B, C, D = 1, 2, 3, 4
@@ -177,3 +178,8 @@ def test_dealt_rows_are_not_joined_into_few_partitions(spark, monkeypatch):
     feed = spark.createDataFrame(feed_rows(GAMES) * 4, FIXTURE_FEED)
     monkeypatch.setattr(dealing, "ROWS_PER_PARTITION", feed.count() // 2)
     assert FX.current_state(feed).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 2
+
+
+def test_streaks_of_a_fixture_are_found_where_its_league_season_was_dealt(matches):
+    streaks = SK.fixture_streaks(SK.prematch_streaks_played(stored_once(matches)))
+    assert streaks._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

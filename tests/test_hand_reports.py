@@ -89,3 +89,11 @@ def test_constraint_violations(spark):
         ("child", "null_key", "null", 1),
         ("child", "orphan", "8", 1),
     ]
+
+
+def test_references_are_counted_before_they_are_looked_up(spark):
+    tables = {"child": spark.range(9).selectExpr("id % 2 AS parent"), "parent": spark.range(1)}
+    found = Q.constraint_violations(tables, {}, [("child", ["parent"], "parent", ["id"])])
+    before_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join Left")[1].splitlines()
+    assert "Aggregate" in before_join[1]
+    assert [(r.kind, r.key_value, r.rows) for r in found.collect()] == [("orphan", "1", 4)]

@@ -55,6 +55,24 @@ FLAT_FIELDS = {
 }
 
 
+def _kept(fields: StructType, above: str = "") -> StructType:
+    """The fields, nested ones included, that the flat table keeps."""
+    kept = []
+    for f in fields:
+        path = f"{above}{f.name}"
+        if isinstance(f.dataType, StructType):
+            kept.append(StructField(f.name, _kept(f.dataType, f"{path}.")))
+        elif path in FLAT_FIELDS.values():
+            kept.append(f)
+    return StructType([f for f in kept if f.dataType != StructType([])])
+
+
+# What is read of an envelope. Other fields are skipped by the parser, which costs far less than turning them into values.
+READ_ENVELOPE = StructType(
+    [StructField("response", ArrayType(_kept(RESPONSE_ELEMENT))), *(ENVELOPE[c] for c in ("league", "season", "fetch_id"))]
+)
+
+
 def read_fixture_payloads(
     spark: SparkSession, landing: str, league_seasons: list[tuple[int, int]] | None = None
 ) -> DataFrame:
@@ -62,7 +80,7 @@ def read_fixture_payloads(
 
     Repeated elements are kept; the 20 unused fields are never materialized.
     """
-    env = spark.read.schema(ENVELOPE).json(landing)
+    env = spark.read.schema(READ_ENVELOPE).json(landing)
     if league_seasons is not None:
         wanted = F.lit(False)
         for league, season in league_seasons:

@@ -10,6 +10,7 @@ from matchday.plans import sql_surface as SQ
 from matchday.plans.store import TableStore
 from matchday.schemas import LEAGUE_DIRECTORY, SHEET_LINES
 from matchday.sources import catalog as CT
+from matchday.sources import payloads as P
 from matchday.sources import sheets as SH
 from tests.conftest import data_dir
 
@@ -83,3 +84,12 @@ def test_inserting_standings_twice_adds_nothing(spark, tmp_path):
     after = TableStore(spark, root)._folders()["standings"]
     assert all(set(folders) <= set(after[part]) for part, folders in before.items())
     assert TableStore(spark, root).read("standings").count() == first
+
+
+def test_payload_fields_that_are_dropped_are_not_read():
+    def leaves(fields, above=""):
+        for f in fields:
+            inner = getattr(f.dataType, "fields", None)
+            yield from leaves(inner, f"{above}{f.name}.") if inner is not None else [above + f.name]
+
+    assert set(leaves(P.READ_ENVELOPE["response"].dataType.elementType)) == set(P.FLAT_FIELDS.values())

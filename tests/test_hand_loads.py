@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from matchday.plans import pipeline as PL
 from matchday.plans.store import TableStore
@@ -50,3 +51,18 @@ def test_a_restarted_stream_applies_only_what_landed_since(spark):
     both = land_and_ingest(feed_rows(GAMES))
     assert both[0] == 2 and both[1][6] == (1, 1) and set(both[1]) == {1, 2, 3, 4, 5, 6, 7}
     assert land_and_ingest([]) == both
+
+
+def test_a_fetch_in_two_files_counts_in_each_league_and_its_reports_are_written_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, root, progress = (os.path.join(folder, name) for name in ("landing", "store", "progress"))
+    log, sheets = spark.createDataFrame([], FETCH_LOG), sheet_lines(spark)
+    other = [(fid + 100, *game) for fid, *game in GAMES]
+    for rows in (feed_rows(GAMES), feed_rows(other, league=11)):
+        spark.createDataFrame(rows, FIXTURE_FEED).coalesce(1).write.mode("append").parquet(landing)
+    kept = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(kept.rglob("kept-*"))
+    applied = ingest.ingest_snapshots(spark, landing, log, sheets, root, progress).collect()
+    assert sorted((r.league_id, r.fetches_applied) for r in applied) == [(10, 1), (11, 1)]
+    copies = [d for d in set(kept.rglob("kept-*")) - before if "fixture" in spark.read.parquet(str(d)).columns]
+    assert copies == [] and TableStore(spark, root).read("newest_reports").count() == 2 * len(GAMES)
